@@ -15,3 +15,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A single unsplittable file (one gzip log, one Parquet row group) is read
+    by one task; per-line parsing after it would then run on one core.  When
+    the input already has enough splits this is a no-op.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by ``cols`` for a partitioned write, letting AQE split hot keys.
+
+    The rebalance hint groups each output partition's rows into few tasks (few
+    files per folder) while adaptive execution splits a skewed key over
+    several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *cols)

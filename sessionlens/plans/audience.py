@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.joins import spread
 from sessionlens.operators import graph, interests
 from sessionlens.session import run_dir
 from sessionlens.sources.audience import distinct_segment
@@ -17,7 +18,7 @@ DEFAULT_PROBE_WORD = "tamboril"
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profiles").select("user_id", "text")
+    return spread(read_table(spark, data_dir, "profiles").select("user_id", "text"))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:

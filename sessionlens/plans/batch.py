@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.constants import DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_COLUMNS, SESSION_COLUMNS
+from sessionlens.functions.joins import rebalanced, spread
 from sessionlens.operators import filters, parsing, privacy, sessionize, stitching
 from sessionlens.session import run_dir
 from sessionlens.sources import archive, carriers, logs, sinks
@@ -27,7 +28,7 @@ def _only(df: DataFrame, spark: SparkSession, parts: list) -> DataFrame:
 
 def routed_lines(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Non-blank log lines of a period with their country, file day and carrier."""
-    disc = logs.discover_logs(logs.log_scan(read_table(spark, data_dir, "access_lines")), period=period)
+    disc = logs.discover_logs(spread(logs.log_scan(read_table(spark, data_dir, "access_lines"))), period=period)
     return logs.attach_carrier(disc, carriers.carrier_dimension(read_table(spark, data_dir, "carriers")))
 
 
@@ -79,7 +80,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None
 
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", "carrier_id",
                                                                 "log_date")
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(rejected, "carrier_id", "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("carrier_id", "log_date").parquet(f"{root}/rejected"))
 
     accepted = parsed.where(F.col("reason").isNull())
@@ -102,7 +103,7 @@ def replay_sessions(spark: SparkSession, data_dir: str, target: str | None = Non
     root = target or run_dir(spark, "replay_sessions")
     saved = archive.request_scan(read_table(spark, data_dir, "archive_lines")).withColumn(
         "iso", F.lower("iso"))
-    raw = logs.discover_logs(logs.log_scan(read_table(spark, data_dir, "access_lines")))
+    raw = logs.discover_logs(spread(logs.log_scan(read_table(spark, data_dir, "access_lines"))))
     archived_days = saved.select("iso", "log_date").distinct()
     raw_only = raw.join(archived_days, ["iso", "log_date"], "left_anti")
     fresh = privacy.pseudonymize_requests(parsing.parse_requests(raw_only))
@@ -125,8 +126,8 @@ def campaign_session_report(spark: SparkSession, data_dir: str, campaign: str =
                             target: str | None = None) -> DataFrame:
     """The local campaign job: strict parse, campaign filter, pageview sessions, stitching, report."""
     root = target or run_dir(spark, "campaign_session_report")
-    rq = filters.campaign_filter(parsing.parse_requests(logs.log_scan(read_table(spark, data_dir, "access_lines")),
-                                                        strict=True),
+    raw = spread(logs.log_scan(read_table(spark, data_dir, "access_lines")))
+    rq = filters.campaign_filter(parsing.parse_requests(raw, strict=True),
                                  read_table(spark, data_dir, "campaigns"), campaign)
     local = sessionize.build_pageview_sessions(filters.filter_pageviews(rq), ["user_id"], timeout)
     stitched = stitching.stitch_sessions(

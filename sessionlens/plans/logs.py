@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.constants import REQUEST_COLUMNS
 from sessionlens.functions.agents import device_family as device_family_col
+from sessionlens.functions.joins import spread
 from sessionlens.functions.pages import page_of_path, page_of_path_local
 from sessionlens.operators import approx, filters, metrics, parsing, ranking
 from sessionlens.sources import archive, carriers, logs
@@ -16,7 +17,7 @@ PARSED_COLUMNS = ("file_name", "user_id", "ts", "status", "bytes", "ip", "user_a
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.log_scan(read_table(spark, data_dir, "access_lines"))
+    return spread(logs.log_scan(read_table(spark, data_dir, "access_lines")))
 
 
 def requests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -80,7 +81,7 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file counts of blank, accepted, rejected and repeated lines."""
-    return parsing.log_quality_report(read_table(spark, data_dir, "access_lines"))
+    return parsing.log_quality_report(spread(read_table(spark, data_dir, "access_lines")))
 
 
 def request_scan(spark: SparkSession, data_dir: str) -> DataFrame:
