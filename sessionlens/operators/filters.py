@@ -86,6 +86,33 @@ def campaign_filter(requests: DataFrame, campaigns: DataFrame, campaign: str | N
     return requests.select(F.explode(passed).alias("campaign"), "*")
 
 
+# The single allow-lists of a campaign, by column of the campaigns table.
+ALLOW_LISTS = ("hours", "users", "statuses", "min_bytes", "ips", "agent_substrings", "path_prefixes")
+
+
+def allow_list_filter(requests: DataFrame, campaigns: DataFrame, field: str,
+                      campaign: str | None = None) -> DataFrame:
+    """One row per (request, campaign) that passes the campaign's ``field`` test alone.
+
+    An empty list (or a null minimum) keeps every request, as in the full
+    campaign filter; the other lists of the campaign are not applied.
+    """
+    if field not in ALLOW_LISTS:
+        raise ValueError(f"unknown allow-list {field!r}")
+    specs = load_campaigns(campaigns, campaign)
+    if not specs:
+        return requests.withColumn("campaign", F.lit(None).cast("string")).where(F.lit(False))
+    names = []
+    for spec in specs:
+        value = spec.get(field)
+        if field != "min_bytes":
+            value = value or ()
+        pred = campaign_predicate(**{field: value})
+        names.append(F.when(pred, F.lit(spec["name"])))
+    passed = F.filter(F.array(*names), lambda n: n.isNotNull())
+    return requests.select(F.explode(passed).alias("campaign"), "*")
+
+
 def filter_reserved_users(requests: DataFrame, minimum: int = 1000) -> DataFrame:
     """Drop rows whose user id is all ASCII digits with a value below ``minimum``."""
     uid = F.col("user_id")

@@ -158,6 +158,16 @@ def interest_audience_export(spark: SparkSession, data_dir: str, interest: str =
         "id", F.coalesce(F.col("interest"), F.lit("")).alias("interest"))
 
 
+def graph_export(spark: SparkSession, data_dir: str, interest: str = DEFAULT_INTEREST,
+                 target: str | None = None) -> DataFrame:
+    """Write the labelled vertices and the expanded edges as TSV; return the edges read back."""
+    root = target or run_dir(spark, "graph_export")
+    s = seeds(spark, data_dir, interest).checkpoint(eager=True)
+    core = graph.core_neighborhood(friendships(spark, data_dir), s).checkpoint(eager=True)
+    _, epath = export_graph(graph.label_vertices(core, s, interest), core, root)
+    return spark.read.options(sep="\t", quote="").schema("src string, dst string").csv(epath)
+
+
 def interest_propagation(spark: SparkSession, data_dir: str, interest: str = DEFAULT_INTEREST,
                          iterations: int = 5) -> DataFrame:
     """Interest probabilities spread from the seeds over the friendships."""

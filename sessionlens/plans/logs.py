@@ -96,6 +96,47 @@ def campaign_filter(spark: SparkSession, data_dir: str, campaign: str | None = N
     return kept.select("campaign", *REQUEST_COLUMNS)
 
 
+def _one_allow_list(spark: SparkSession, data_dir: str, field: str, campaign: str | None) -> DataFrame:
+    kept = filters.allow_list_filter(requests(spark, data_dir, strict=True),
+                                     read_table(spark, data_dir, "campaigns"), field, campaign)
+    return kept.select("campaign", *REQUEST_COLUMNS)
+
+
+def filter_hours(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests in each campaign's wall-clock hours."""
+    return _one_allow_list(spark, data_dir, "hours", campaign)
+
+
+def filter_users(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests of each campaign's listed users."""
+    return _one_allow_list(spark, data_dir, "users", campaign)
+
+
+def filter_status(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests with one of each campaign's statuses."""
+    return _one_allow_list(spark, data_dir, "statuses", campaign)
+
+
+def filter_min_bytes(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests of at least each campaign's minimum bytes."""
+    return _one_allow_list(spark, data_dir, "min_bytes", campaign)
+
+
+def filter_ips(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests from each campaign's listed ips."""
+    return _one_allow_list(spark, data_dir, "ips", campaign)
+
+
+def filter_user_agents(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests whose agent holds one of each campaign's substrings."""
+    return _one_allow_list(spark, data_dir, "agent_substrings", campaign)
+
+
+def filter_path_prefixes(spark: SparkSession, data_dir: str, campaign: str | None = None) -> DataFrame:
+    """Strictly parsed requests whose path starts with one of each campaign's prefixes."""
+    return _one_allow_list(spark, data_dir, "path_prefixes", campaign)
+
+
 def filter_reserved_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed requests without internal subscriber ids below 1000."""
     return filters.filter_reserved_users(requests(spark, data_dir)).select(*PARSED_COLUMNS)
