@@ -29,13 +29,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
-    """Cluster rows by ``cols`` for a partitioned write, letting AQE split hot keys.
-
-    The rebalance hint groups each output partition's rows into few tasks (few
-    files per folder) while adaptive execution splits a skewed key over
-    several tasks and merges small ones.
-    """
-    return df.hint("rebalance", *cols)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.constants import DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_COLUMNS, SESSION_COLUMNS
-from sessionlens.functions.joins import rebalanced, spread
+from sessionlens.functions.joins import spread
 from sessionlens.operators import filters, parsing, privacy, sessionize, stitching
-from sessionlens.session import run_dir
+from sessionlens.session import materialize, run_dir
 from sessionlens.sources import archive, carriers, logs, sinks
 from sessionlens.sources import sessions as session_io
 from sessionlens.sources.tables import read_table
@@ -74,21 +74,24 @@ def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None
     days without input keep their old output.
     """
     root = target or run_dir(spark, "daily_backfill")
-    routed = routed_lines(spark, data_dir, period)
-    parts = sinks.rewritten_partitions(routed, None)[0]
-    parsed = parsing.parse_log_lines(routed).checkpoint(eager=True)
+    parsed = materialize(parsing.parse_log_lines(routed_lines(spark, data_dir, period)), "daily-backfill-parsed")
+    counts = parsed.groupBy("carrier_id", "log_date").agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.col("reason")).alias("rejected")).collect()
+    parts = sorted(((r["carrier_id"], r["log_date"]) for r in counts), key=str)
+    accepted_rows = {(r["carrier_id"], r["log_date"]): r["accepted"] for r in counts}
+    rejected_rows = {(r["carrier_id"], r["log_date"]): r["rejected"] for r in counts}
 
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason", "carrier_id",
                                                                 "log_date")
-    (rebalanced(rejected, "carrier_id", "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("carrier_id", "log_date").parquet(f"{root}/rejected"))
+    sinks.write_rejected(rejected, f"{root}/rejected", parts, rejected_rows)
 
     accepted = parsed.where(F.col("reason").isNull())
     _seed_dictionary(spark, data_dir, f"{root}/pseudonyms")
     privacy.append_pseudonyms(accepted, f"{root}/pseudonyms")
 
     tokens = privacy.pseudonymize_requests(accepted)
-    sinks.write_request_archive(tokens, f"{root}/requests", parts)
+    sinks.write_request_archive(tokens, f"{root}/requests", parts, accepted_rows)
     archived = _only(sinks.archive_as_requests(sinks.read_request_archive(spark, f"{root}/requests")),
                      spark, parts)
     sess = sessionize.build_sessions(archived, SCOPE, timeout)
