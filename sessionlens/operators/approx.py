@@ -4,7 +4,8 @@
   deviation (the stated 5% bound is five deviations); partitions whose
   estimate is small are recounted exactly, so small counts are exact.
 * Duration quantiles use Spark's ``percentile_approx`` with accuracy 10,000,
-  a rank error of at most 0.01% of the rows.
+  a rank error of at most 0.01% of the rows; carriers with under 100
+  sessions take exact nearest-rank values.
 * Top pages per day count (date, page) pairs exactly with partial
   aggregation -- the number of distinct pages bounds the shuffle -- and keep
   pages of at least 0.5% of the day.
@@ -34,14 +35,34 @@ def approx_unique_users(sessions: DataFrame, keys: Sequence[str] = ("carrier_id"
         *keys, F.coalesce("_exact", "_est").cast("bigint").alias("users_estimate"))
 
 
+# Carriers with fewer sessions than this get exact nearest-rank quantiles: one
+# rank of slack is more than 1% of so few rows.
+EXACT_QUANTILES_BELOW = 100
+
+
 def approx_duration_quantiles(sessions: DataFrame, probs: Sequence[float] = QUANTILES,
                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate duration quantiles per carrier, one row per probability."""
-    q = sessions.groupBy("carrier_id").agg(
-        F.percentile_approx("duration_s", list(probs), accuracy).alias("_q"))
-    return q.select("carrier_id", F.explode(F.arrays_zip(
-        F.array(*[F.lit(float(p)) for p in probs]).alias("q"), F.col("_q").alias("duration_s"))).alias("_z")
-    ).select("carrier_id", F.col("_z.q").alias("q"), F.col("_z.duration_s").cast("bigint").alias("duration_s"))
+    """Approximate duration quantiles per carrier, one row per probability.
+
+    Large carriers use ``percentile_approx``; carriers with fewer than
+    ``EXACT_QUANTILES_BELOW`` sessions take the value at the nearest rank
+    ``round(q * n)``, gathered from at most that many durations.
+    """
+    probs = [float(p) for p in probs]
+    stats = sessions.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("duration_s", probs, accuracy).alias("_q"))
+    small = stats.where(F.col("_n") < EXACT_QUANTILES_BELOW).select("carrier_id", "_n")
+    sorted_small = (sessions.join(small, "carrier_id", "left_semi").groupBy("carrier_id")
+                    .agg(F.sort_array(F.collect_list("duration_s")).alias("_v")))
+    p = F.array(*[F.lit(x) for x in probs])
+    exact = F.transform(p, lambda q: F.element_at(F.col("_v"), F.least(
+        F.size("_v"), F.greatest(F.lit(1), F.floor(q * F.size("_v") + F.lit(0.5)).cast("int")))))
+    q = stats.join(sorted_small, "carrier_id", "left").select(
+        "carrier_id", F.when(F.col("_v").isNotNull(), exact).otherwise(F.col("_q")).alias("_q"))
+    return q.select("carrier_id", F.explode(F.arrays_zip(p.alias("q"), F.col("_q").alias("duration_s"))).alias("_z")
+                    ).select("carrier_id", F.col("_z.q").alias("q"),
+                             F.col("_z.duration_s").cast("bigint").alias("duration_s"))
 
 
 def approx_top_pages(requests_with_page: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -52,9 +52,10 @@ def test_duration_quantiles_rank_within_one_percent(spark, data_dir):
         assert r["duration_s"] in values
         lo = values.index(r["duration_s"]) + 1
         hi = n - values[::-1].index(r["duration_s"])
-        # Some rank of the value lies within 1% of n of q * n.
-        target = r["q"] * n
-        assert lo <= target + 0.01 * n and hi >= target - 0.01 * n
+        # Some rank of the value lies within 1% of n of q * n; with few rows,
+        # where no whole rank may be that close, the nearest rank.
+        target, slack = r["q"] * n, max(0.01 * n, 0.5)
+        assert lo <= target + slack and hi >= target - slack
 
 
 def test_top_pages_cover_heavy_pages_with_small_error(spark, data_dir):
