@@ -80,6 +80,10 @@ def top_users_by_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> Da
         "rank", "user_id", "sessions")
 
 
+# A top-k list of at most this many users is broadcast to pick their sessions.
+MAX_BROADCAST_RANKED = 100_000
+
+
 def top_user_sessions(spark: SparkSession, data_dir: str, min_pageviews: int = 0,
                       limit: int | None = None) -> DataFrame:
     """Users by total pageviews, each with its sessions in time order."""
@@ -89,7 +93,8 @@ def top_user_sessions(spark: SparkSession, data_dir: str, min_pageviews: int = 0
     order = [F.desc("total_pageviews"), F.asc("user_id")]
     if limit is not None:
         ranked = ranking.top_k(totals, order, limit, rank="user_rank")
-        ranked = F.broadcast(ranked)
+        if limit <= MAX_BROADCAST_RANKED:
+            ranked = F.broadcast(ranked)
     else:
         ranked = ranking.numbered_sort(totals, order, seq="user_rank").withColumn(
             "user_rank", F.col("user_rank").cast("int"))

@@ -101,3 +101,35 @@ def test_pageview_sessions_conserve_bytes(spark, sf_small):
     s = session_jobs.sessions_pageview_only(spark, sf_small)
     assert s.agg(F.sum("bytes")).first()[0] == pv.agg(F.sum("bytes")).first()[0]
     assert s.agg(F.sum("pageviews")).first()[0] == pv.count()
+
+
+def _brute_pageview_sessions(pdf):
+    out = []
+    pdf = pdf.sort_values(["user_id", "ts", "path", "ip", "user_agent", "page"])
+    for u, g in pdf.groupby("user_id", sort=False):
+        cur, prev = None, None
+        for r in g.itertuples():
+            if prev is None or (r.ts - prev).total_seconds() > 1800:
+                if cur:
+                    out.append(cur)
+                cur = {"user_id": u, "start": r.ts, "end": r.ts, "bytes": 0, "n": 0, "pages": set(),
+                       "first": r}
+            cur["end"] = r.ts
+            cur["bytes"] += r.bytes
+            cur["n"] += 1
+            cur["pages"].add(r.page)
+            prev = r.ts
+        out.append(cur)
+    return sorted((o["user_id"], o["start"].to_pydatetime(), int((o["end"] - o["start"]).total_seconds()),
+                   o["bytes"], o["n"], len(o["pages"]), o["first"].page, o["first"].ip, o["first"].user_agent)
+                  for o in out)
+
+
+def test_pageview_sessions_match_brute_force(spark, sf_small, odd_dir):
+    for d in (sf_small, odd_dir):
+        pv = log_jobs.filter_pageviews(spark, d)
+        exp = _brute_pageview_sessions(pv.select("user_id", "ts", "bytes", "ip", "user_agent", "path",
+                                                 "page").toPandas())
+        got = sorted((r.user_id, r.session_start, r.duration_s, r.bytes, r.pageviews, r.variety, r.landing_page,
+                      r.ip, r.user_agent) for r in session_jobs.sessions_pageview_only(spark, d).collect())
+        assert got == exp
