@@ -20,8 +20,17 @@ from sessionlens.functions.joins import bounded_broadcast
 MAX_BROADCAST_VERTICES = 5_000_000
 
 
+def _id_set(ids: DataFrame) -> DataFrame:
+    """The distinct ids, checkpointed once, broadcast when the checked count allows.
+
+    The checkpoint keeps the size check and the join from each recomputing
+    the plan that found the ids (text matching, earlier hops).
+    """
+    return bounded_broadcast(ids.select("id").distinct().checkpoint(eager=True), MAX_BROADCAST_VERTICES)
+
+
 def _with_flags(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    s = bounded_broadcast(ids.select("id").distinct(), MAX_BROADCAST_VERTICES)
+    s = _id_set(ids)
     a = s.select(F.col("id").alias("_a"), F.lit(True).alias("_src_in"))
     b = s.select(F.col("id").alias("_b"), F.lit(True).alias("_dst_in"))
     return (edges.join(a, edges["src"] == a["_a"], "left")
@@ -37,7 +46,7 @@ def incident_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 def induced_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored edges with both ends in ``ids``."""
-    s = bounded_broadcast(ids.select("id").distinct(), MAX_BROADCAST_VERTICES)
+    s = _id_set(ids)
     e = edges.select("src", "dst")
     e = e.join(s.select(F.col("id").alias("src")), "src", "left_semi")
     return e.join(s.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst")
