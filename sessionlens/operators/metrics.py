@@ -89,6 +89,39 @@ def metric_totals(sessions: DataFrame, column: str = "bytes") -> DataFrame:
     ).select("user_id", "total", (F.col("_g") == 1).alias("is_total"))
 
 
+# Session duration bands (upper bounds in seconds, exclusive) and their labels;
+# durations of an hour or more fall in the last band.
+DURATION_BANDS = ((1, "0s"), (60, "<1m"), (300, "<5m"), (1800, "<30m"), (3600, "<60m"))
+LAST_BAND = ">=60m"
+
+
+def duration_band(duration_s: Column) -> Column:
+    """The label of the duration band a session falls in."""
+    out = F.when(duration_s < F.lit(DURATION_BANDS[0][0]), F.lit(DURATION_BANDS[0][1]))
+    for upper, label in DURATION_BANDS[1:]:
+        out = out.when(duration_s < F.lit(upper), F.lit(label))
+    return out.otherwise(F.lit(LAST_BAND))
+
+
+def session_duration_histogram(sessions: DataFrame) -> DataFrame:
+    """Session rows per carrier, month of the partition date and duration band.
+
+    Every band appears for every carrier-month, with zero where no session
+    falls in it: the band list is a fixed literal crossed with the (small)
+    set of carrier-months after aggregation.
+    """
+    labels = [label for _, label in DURATION_BANDS] + [LAST_BAND]
+    counts = sessions.groupBy("carrier_id", F.trunc("log_date", "month").alias("month"),
+                              duration_band(F.col("duration_s")).alias("band")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+    months = counts.select("carrier_id", "month").distinct()
+    grid = months.select("carrier_id", "month", F.explode(F.array(*[F.lit(x) for x in labels])).alias("band"))
+    order = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("band")).cast("int")
+    return grid.join(counts, ["carrier_id", "month", "band"], "left").select(
+        "carrier_id", "month", order.alias("band_order"), "band",
+        F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"))
+
+
 def monthly_session_count(sessions: DataFrame) -> DataFrame:
     """Session rows per carrier and month of the partition date."""
     return sessions.groupBy("carrier_id", F.trunc("log_date", "month").alias("month")).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.constants import DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_COLUMNS, SESSION_COLUMNS
 from sessionlens.functions.joins import spread
+from sessionlens.functions.pages import page_of_path
 from sessionlens.operators import filters, parsing, privacy, sessionize, stitching
 from sessionlens.session import materialize, run_dir
 from sessionlens.sources import archive, carriers, logs, sinks
@@ -100,6 +101,32 @@ def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None
     return _only(back, spark, parts).select(*OUTPUT_SESSION_COLUMNS)
 
 
+def carrier_day_summary(spark: SparkSession, data_dir: str, period: str | None = None,
+                        timeout: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """One row per carrier and file day: lines, requests, pageviews, users and sessions.
+
+    ``lines`` counts the non-blank lines routed to the carrier-day,
+    ``requests`` the accepted ones, ``pageviews`` those with a page category,
+    ``users`` the distinct subscribers and ``sessions`` the sessions cut per
+    carrier-day and user.  The parse is staged once and feeds both the
+    counters and the sessionizer.
+    """
+    parsed = materialize(parsing.parse_log_lines(routed_lines(spark, data_dir, period)), "carrier-day-parsed")
+    keys = ["carrier_id", "log_date"]
+    accepted = parsed.where(F.col("reason").isNull())
+    counts = parsed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("requests"),
+        F.count(F.when(F.col("reason").isNull() & page_of_path(F.col("path")).isNotNull(), 1)).alias("pageviews"))
+    users = accepted.groupBy(*keys).agg(F.count_distinct("user_id").alias("users"))
+    sess = sessionize.session_buckets(accepted, SCOPE, timeout).groupBy(*keys).agg(
+        F.count_distinct("user_id", "session_seq").alias("sessions"))
+    return (counts.join(users, keys, "left").join(sess, keys, "left")
+            .select(*keys, "lines", "requests", "pageviews",
+                    F.coalesce(F.col("users"), F.lit(0)).alias("users"),
+                    F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions")))
+
+
 def replay_sessions(spark: SparkSession, data_dir: str, target: str | None = None,
                     timeout: int = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Rebuild sessions from archived requests where a country-day has them, else from raw logs."""

@@ -73,6 +73,11 @@ def monthly_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_session_count(history(spark, data_dir))
 
 
+def session_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sessions per carrier, month and duration band, empty bands as zero."""
+    return metrics.session_duration_histogram(history(spark, data_dir))
+
+
 def top_users_by_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k users with the most sessions."""
     per_user = metrics.sessions_per_user(history(spark, data_dir))
