@@ -177,7 +177,10 @@ def log_quality_report(lines: DataFrame) -> DataFrame:
     """Per log file: lines read, blank, accepted by dialect, rejected, repeated.
 
     ``repeats`` is the number of rows minus the number of distinct line texts
-    of the file.  Blank lines are counted, never parsed.
+    of the file.  Blank lines are counted, never parsed.  Distinct texts are
+    counted by their 16-byte MD5 digest, so the distinct step shuffles
+    digests rather than lines of up to kilobytes (a digest collision between
+    different lines of one file is not a practical concern at 128 bits).
     """
     from sessionlens.sources.logs import NON_BLANK
     base = lines.select("file_name", F.col("line").alias("_text"))
@@ -192,5 +195,5 @@ def log_quality_report(lines: DataFrame) -> DataFrame:
         F.count_if(ok & (F.col("dialect") == "wifi")).alias("wifi"),
         F.count_if(ok & (F.col("dialect") == "anonymous")).alias("anonymous"),
         F.count_if(~F.col("_blank") & F.col("reason").isNotNull()).alias("rejected"),
-        (F.count(F.lit(1)) - F.count_distinct("_text")).alias("repeats"),
+        (F.count(F.lit(1)) - F.count_distinct(F.unhex(F.md5("_text")))).alias("repeats"),
     )

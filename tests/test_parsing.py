@@ -69,6 +69,11 @@ def test_quality_report_adds_up(spark, odd_dir):
     assert bad.count() == 0
     total = rep.agg(F.sum("lines")).first()[0]
     assert total == spark.read.parquet(f"{odd_dir}/access_lines.parquet").count()
+    per_file = {}
+    for r in spark.read.parquet(f"{odd_dir}/access_lines.parquet").collect():
+        per_file.setdefault(r.file_name, []).append(r.line)
+    repeats = {f: len(v) - len(set(v)) for f, v in per_file.items()}
+    assert {r.file_name: r.repeats for r in rep.collect()} == repeats
 
 
 def test_discovery_uses_file_day(spark):
