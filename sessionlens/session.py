@@ -27,6 +27,8 @@ def build_session(app_name: str = "sessionlens", master: str | None = None,
         # RocksDB on local disk instead of executor memory.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # Remove checkpoint files once the checkpointed data is no longer referenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
