@@ -12,9 +12,10 @@ keyword and method, so it runs once per *distinct* token:
   lengths they can possibly match, so fuzzy and root rules join the
   vocabulary on a length key instead of comparing every token with every
   rule;
-* descriptions are reduced to distinct texts (with their row counts) and
-  keyed by an MD5 of the text, so repeated texts are matched once and token
-  rows never carry the whole text through a shuffle.
+* descriptions are keyed by an MD5 of their text and tokenized where they
+  are read; token rows carry the 32-character key, never the whole text,
+  through a shuffle, and matched vocabularies reach them by (size-checked)
+  broadcast.
 """
 
 from __future__ import annotations
@@ -98,11 +99,14 @@ def match_tokens(profiles: DataFrame, rules: DataFrame, method: str) -> DataFram
     return match_vocabulary(vocabulary(profiles), rules, [method])
 
 
-def distinct_texts(profiles: DataFrame) -> DataFrame:
-    """Distinct non-empty texts as ``(_tk, n, toks)``: MD5 key, row count, tokens."""
-    return (profiles.where(F.col("text").isNotNull())
-            .groupBy("text").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.md5("text").alias("_tk"), "n", tokens(F.col("text")).alias("toks")))
+def keyed_texts(profiles: DataFrame) -> DataFrame:
+    """Every non-null text as ``(_tk, n, toks)``: MD5 key, row weight 1, tokens.
+
+    Keying and tokenizing happen where the rows are read, so no later step
+    shuffles whole texts; rows with equal texts share a key.
+    """
+    return profiles.where(F.col("text").isNotNull()).select(
+        F.md5("text").alias("_tk"), F.lit(1).cast("bigint").alias("n"), tokens(F.col("text")).alias("toks"))
 
 
 def text_interests(texts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def interest_users(profiles: DataFrame, rules: DataFrame,
                    interests: Sequence[str] | None = None) -> DataFrame:
     """Distinct ``(user_id, interest)`` whose description matches a rule of it."""
     rules = _selected_rules(rules, interests)
-    texts = distinct_texts(profiles)
+    texts = keyed_texts(profiles)
     ti = text_interests(texts, match_vocabulary(vocabulary(profiles), rules))
     keyed = profiles.where(F.col("text").isNotNull()).select("user_id", F.md5("text").alias("_tk"))
     return keyed.join(ti, "_tk", "inner").select("user_id", "interest").distinct()
@@ -132,7 +136,7 @@ def interest_vocabulary(profiles: DataFrame, rules: DataFrame, k: int = 100,
     """Per interest, the ``k`` most frequent tokens of the matching rows."""
     from sessionlens.operators.ranking import top_k_per_group
     rules = _selected_rules(rules, interests)
-    texts = distinct_texts(profiles)
+    texts = keyed_texts(profiles)
     ti = text_interests(texts, match_vocabulary(vocabulary(profiles), rules))
     occ = texts.select("_tk", "n", F.explode("toks").alias("token"))
     counts = (occ.join(ti, "_tk", "inner").groupBy("interest", "token")
@@ -161,7 +165,7 @@ def keyword_probe(profiles: DataFrame, rules: DataFrame, word: str, interest: st
     """
     from sessionlens.operators.ranking import top_k
     sel = _selected_rules(rules, [interest])
-    texts = distinct_texts(profiles)
+    texts = keyed_texts(profiles)
     ti = text_interests(texts, match_vocabulary(vocabulary(profiles), sel))
     w = F.lit(word)
 
