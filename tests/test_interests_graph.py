@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sessionlens.operators import graph, interests
 

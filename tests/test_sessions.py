@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from sessionlens.operators.sessionize import assign_sessions, build_pageview_sessions, build_sessions
