@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.llm.jaccard_join import near_duplicate_groups
 from sessionlens.llm.lexicon_bpe import encode_with_lexicon
 from sessionlens.llm.line_dedup import drop_shared_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import apply_rules, certify_rules, quality_counts
 from sessionlens.llm.token_records import read_token_records, write_token_records
 from sessionlens.llm.url_filter import judge_urls
+from sessionlens.llm.vector_dedup import near_duplicate_vectors
 from sessionlens.llm.web_archive import read_archives, write_archives
 from sessionlens.llm.window_dedup import remove_repeated_passages
 from sessionlens.llm.words import SPACES
@@ -62,6 +64,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_read(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER), capacity=1024, end_id=2)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings with a cosine of at least 0.95."""
+    return near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return near_duplicate_groups(_read(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by quality rules certified on the labelled ones."""
     counted = materialize(_read(spark, data_dir, "documents").select(
