@@ -28,6 +28,9 @@ from sessionlens.session import materialize
 #: Counters for finding very common shingles; and shingles that one task holds at once.
 COUNTERS = 1 << 22
 REGION_SHINGLES = 4_000_000
+#: Percent of a set's shingles looked at beyond those that a similar set must share one of.  Similar
+#: sets then share many, which tells them from sets that have only a passage in common.
+MARGIN = 10
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,6 +46,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def _name(held: np.ndarray) -> int:
+    """A 64-bit name of a set."""
+    return int.from_bytes(hashlib.md5(held.tobytes()).digest()[:8], "little", signed=True)
+
+
 def _common_counters(documents: DataFrame, size: int) -> np.ndarray:
     """For each counter, how common its shingles are: 0 for nearly all, else the count's magnitude.
 
@@ -130,47 +138,49 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
                 names, counts, firsts = [], [], []
                 for held in shingle_sets(batch.column("text").slice(a, b - a), size):
                     n = len(held)
-                    names.append(int.from_bytes(hashlib.md5(held.tobytes()).digest()[:8], "little", signed=True))
+                    names.append(_name(held))
                     counts.append(n)
                     common = level.value[(held & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                     order = np.argsort((held >> np.uint64(6)) | (common << np.uint64(58)), kind="stable")
-                    # A similar set shares at least percent of this one's shingles, so one of these.
-                    firsts.append(held[order[:n - (n * percent + 99) // 100 + 1]].view(np.int64) if n else None)
+                    # Similar sets share percent of their shingles, so one of these, and MARGIN percent more.
+                    kept = n - (n * percent + 99) // 100 + 1 + n * MARGIN // 100
+                    firsts.append(held[order[:kept]].view(np.int64) if n else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), pa.array(names, pa.int64()), pa.array(counts, pa.int64()),
                      pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "set", "n", "firsts"])
 
     sets = materialize(documents.mapInArrow(first_shingles, "doc_id long, set long, n long, firsts array<long>"),
                        "first-shingles")
-    # Equal sets count once from here on.
-    classes = sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"))
+    # Equal sets count once from here on, as the one with the least doc_id.
+    classes = stored(sets.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("least")), "distinct-sets", 3)
     sharing = Window.partitionBy("shingle")
-    regions = (classes.select("set", F.explode("firsts").alias("shingle"))
-               .select("set", F.min("set").over(sharing).alias("pivot"), F.max("set").over(sharing).alias("last"))
-               .where("pivot < last").select("pivot", "set").distinct())
-    regions = materialize(regions, "regions")
-    members = stored(regions.select("set").distinct().join(sets.where("n > 0").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id")), "set").select(F.col("doc_id").alias("member")).distinct(), "region-members")
+    shared = (sets.join(classes.select("set", "least"), "set").where(F.col("doc_id").eqNullSafe(F.col("least")))
+              .select("set", F.explode("firsts").alias("shingle"))
+              .select("set", F.min("set").over(sharing).alias("pivot"), F.max("set").over(sharing).alias("last"))
+              .where("pivot < last").groupBy("set").agg(F.count("*").alias("shared"), F.collect_set("pivot").alias("pivots")))
+    # A similar set may be smaller, and then has a smaller margin.
+    enough = F.col("shared") > F.floor(F.col("n") * percent * MARGIN / 10_000)
+    region = Window.partitionBy("pivot")
+    # A region too large for one task is cut into blocks, and every two blocks meet in a task.
+    regions = stored(
+        classes.join(shared, "set").where(enough).select("set", "least", "n", F.explode("pivots").alias("pivot"))
+        .select("set", "least", "pivot", F.count("*").over(region).alias("members"),
+                F.ceil(F.sum("n").over(region) / REGION_SHINGLES).cast("int").alias("blocks"))
+        .where("members > 1").drop("members"), "regions", 4)
 
     def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 found = [x for x in shingle_sets(batch.column("text").slice(a, b - a), size) if len(x)]
-                names = [int.from_bytes(hashlib.md5(x.tobytes()).digest()[:8], "little", signed=True) for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array([len(x) for x in found], pa.int64()),
-                     pa.array([x.tobytes() for x in found], pa.binary())], names=["set", "n", "shingles"])
-
-    whole = (documents.join(members, F.col("doc_id").eqNullSafe(F.col("member")), "left_semi")
-             .mapInArrow(whole_sets, "set long, n long, shingles binary"))
-    located = regions.join(whole, "set")
-    # A region too large for one task is cut into blocks, and every two blocks meet in a task.
-    blocks = (regions.join(sets.where("n > 0").select("set", "n").distinct(), "set").groupBy("pivot")
-              .agg(F.ceil(F.sum("n") / REGION_SHINGLES).cast("int").alias("blocks")).where("blocks > 1"))
-    own = F.pmod(F.xxhash64("set"), F.coalesce("blocks", F.lit(1))).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
-    tasks = (located.join(stored(blocks, "large-regions", 2), "pivot", "left")
-             .select("pivot", "set", "shingles", own.alias("own"), other.alias("other"))
+                    [pa.array([_name(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
+                    names=["set", "shingles"])
+
+    members = documents.join(regions.select("least").distinct(), F.col("doc_id").eqNullSafe(F.col("least")), "left_semi")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    tasks = (members.mapInArrow(whole_sets, "set long, shingles binary").join(regions, "set")
+             .select("pivot", "set", "shingles", own.alias("own"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
                      "set", "shingles"))
 
@@ -191,10 +201,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
 
     edges = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
     groups = connected_components(edges).toDF("set", "group")
-    ids = sets.groupBy("set").agg(F.min("doc_id").alias("least"))
-    least = groups.join(ids, "set")
-    least = least.join(least.groupBy("group").agg(F.min("least").alias("component_id")), "group").select("set", "component_id")
-    own_class = ids.join(least, "set", "left").select("set", F.coalesce("component_id", "least").alias("component_id"))
-    return (sets.join(own_class, "set").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    grouped = groups.join(classes, "set")
+    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    moved = stored(grouped.join(least, "group").select("set", "component_id"), "set-groups", 2)
+    # A document's own class gives its group's id where the class is linked with no other.
+    return (sets.drop("firsts").join(classes.select("set", "least"), "set", "left").join(moved, "set", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "least", "doc_id").alias("component_id")))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 SPACES = " \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -31,17 +31,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_powers = {x: np.ones(1, np.uint64) for x in (_BASE, _INVERSE)}
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """base**0 to base**(n - 1), modulo 2**64; kept for the next call."""
+    if len(_powers[base]) < n:
+        out = np.full(max(n, 1 << 16), base, np.uint64)
+        out[0] = 1
+        _powers[base] = np.cumprod(out, dtype=np.uint64)
+    return _powers[base][:n]
 
 
 def rolling_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash, modulo 2**64, of ``values[start:end]`` for every pair of bounds."""
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values))[:-1], out=total[1:])
-    return mix((total[end] - total[start]) * _powers(_INVERSE, len(values))[start]
+    np.multiply(values, _powers_of(_BASE, len(values)), out=total[1:])
+    np.cumsum(total, out=total)
+    return mix((total[end] - total[start]) * _powers_of(_INVERSE, len(values) + 1)[start]
                + (end - start).astype(np.uint64))
 
 
@@ -58,7 +65,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         yield first, len(size)
 
 
-def texts_in_slices(batches: Iterable[pa.RecordBatch], limit: int = 2 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def texts_in_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that their ``text`` column stays within ``limit`` bytes, or is one longer text."""
     for batch in batches:
         for a, b in text_slices(batch.column("text"), limit):
