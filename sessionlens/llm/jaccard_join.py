@@ -176,7 +176,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
                     [pa.array([_name(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
                     names=["set", "shingles"])
 
-    members = documents.join(regions.select("least").distinct(), F.col("doc_id").eqNullSafe(F.col("least")), "left_semi")
+    least = stored(regions.select("least").distinct(), "region-members")
+    members = documents.join(least, F.col("doc_id").eqNullSafe(F.col("least")), "left_semi")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     tasks = (members.mapInArrow(whole_sets, "set long, shingles binary").join(regions, "set")
              .select("pivot", "set", "shingles", own.alias("own"),

@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.small_tables import stored
+from sessionlens.llm.small_tables import stored, text_mark
 from sessionlens.llm.words import SPACES
 
 _NO_ID = -(2**63)
@@ -32,7 +32,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 3, min_chars: i
     A null text becomes empty; rows that share an id count as one document; rows with a null
     id count as one that is never the last; an empty table gives no rows.
     """
-    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), F.xxhash64("text").alias("_row")]
+    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), text_mark(F.col("text")).alias("_row")]
     key = F.translate(F.btrim("_line", F.lit(SPACES)), string.ascii_uppercase, string.ascii_lowercase)
     keyed = (documents.select(*row, F.posexplode(lines_of(F.col("text"))).alias("_at", "_line"))
              .select("_doc", "_row", "_at", key.alias("_key")).where(F.length("_key") >= min_chars)

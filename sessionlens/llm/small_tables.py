@@ -11,6 +11,11 @@ from sessionlens.session import materialize
 MAX_VALUES = 4_000_000
 
 
+def text_mark(text: Column) -> Column:
+    """A short hash that tells rows apart which share an id but not their text."""
+    return F.pmod(F.hash(text), F.lit(1 << 16)).cast("int")
+
+
 def stored(table: DataFrame, name: str, values: Column | int = 1) -> DataFrame:
     """Write ``table`` once; mark it for broadcasting if it has at most MAX_VALUES values.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from sessionlens.llm.small_tables import stored
+from sessionlens.llm.small_tables import stored, text_mark
 from sessionlens.llm.words import Words, text_slices
 from sessionlens.session import materialize
 
@@ -101,7 +101,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     A null text becomes empty; repeated rows repeat each other's windows; documents shorter than
     a window stay as they are; an empty table gives no rows.
     """
-    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), F.xxhash64("text").alias("_row")]
+    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), text_mark(F.col("text")).alias("_row")]
     texts = documents.select(*row, "text")
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                      pa.array((best - words.word_at[owner]).astype(np.int32)), pa.array(value[which].view(np.int64))],
                     names=["_doc", "_row", "at", "anchor"])
 
-    anchors = texts.mapInArrow(find, "_doc long, _row long, at int, anchor long")
+    anchors = texts.mapInArrow(find, "_doc long, _row int, at int, anchor long")
     again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     suspect = stored(anchors.join(again, "anchor").groupBy("_doc", "_row").agg(F.collect_set("at").alias("anchors")),
                      "repeated-anchors", 2 + F.size("anchors"))
@@ -138,7 +138,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                     names=["_doc", "_row", "first", "window"])
 
     windows = materialize(texts.join(suspect, ["_doc", "_row"]).mapInArrow(
-        count, "_doc long, _row long, first int, window long"), "windows")
+        count, "_doc long, _row int, first int, window long"), "windows")
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     starts = (windows.join(repeated, "window").groupBy("_doc", "_row")
               .agg(F.sort_array(F.collect_set("first")).alias("starts")))
