@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.small_tables import stored, text_mark
 from sessionlens.llm.words import SPACES
+from sessionlens.session import materialize
 
 _NO_ID = -(2**63)
 
@@ -33,11 +34,16 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 3, min_chars: i
     id count as one that is never the last; an empty table gives no rows.
     """
     row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), text_mark(F.col("text")).alias("_row")]
-    key = F.translate(F.btrim("_line", F.lit(SPACES)), string.ascii_uppercase, string.ascii_lowercase)
+    line = F.btrim("_line", F.lit(SPACES))
+    # Lower-casing touches A-Z only where a line has nothing but ASCII; translate is slower.
+    key = F.when(F.length("_line") == F.octet_length("_line"), F.lower(line)).otherwise(
+        F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
     keyed = (documents.select(*row, F.posexplode(lines_of(F.col("text"))).alias("_at", "_line"))
+             .where(F.length("_line") >= min_chars)
              .select("_doc", "_row", "_at", key.alias("_key")).where(F.length("_key") >= min_chars)
              .select("_doc", "_row", "_at", F.xxhash64("_key").alias("_h"),
                      F.xxhash64("_key", F.lit(1)).alias("_g")))
+    keyed = materialize(keyed, "line-hashes")
     shared = (keyed.select("_h", "_g", "_doc").distinct()
               .groupBy("_h", "_g").agg(F.count("*").alias("_n"), F.max("_doc").alias("_last"))
               .where(F.col("_n") >= min_documents).select("_h", "_g", "_last"))
