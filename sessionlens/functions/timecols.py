@@ -24,8 +24,10 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def from_epoch_seconds(epoch: Column) -> Column:
-    """The wall clock ``epoch`` whole seconds after 1970-01-01 00:00:00."""
-    return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), epoch.cast("decimal(18,6)"))
+    """The wall clock ``epoch`` whole seconds after 1970-01-01 00:00:00; null outside years 1 to 9999."""
+    held = F.when(epoch.between(-62_135_596_800, 253_402_300_799), epoch)
+    days = F.floor(held / 86_400).cast("int")
+    return epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), F.pmod(held, F.lit(86_400)).cast("decimal(18,6)"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -148,7 +148,7 @@ def interest_audience_export(spark: SparkSession, data_dir: str, interest: str =
                              target: str | None = None) -> DataFrame:
     """The audience job: stage edges, find seeds, expand, label and export the graph."""
     root = target or run_dir(spark, "interest_audience_export")
-    edges = stage_edges(friendships(spark, data_dir), f"{root}/staged_edges")
+    edges = stage_edges(friendships(spark, data_dir), f"{root}/staged_edges", reuse=False)
     s = seeds(spark, data_dir, interest).checkpoint(eager=True)
     core = graph.core_neighborhood(edges, s).checkpoint(eager=True)
     labels = graph.label_vertices(core, s, interest)

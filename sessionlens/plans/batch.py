@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.constants import DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_COLUMNS, SESSION_COLUMNS
-from sessionlens.functions.joins import spread
+from sessionlens.functions.joins import bounded_broadcast, spread
 from sessionlens.functions.pages import page_of_path
 from sessionlens.operators import filters, parsing, privacy, sessionize, stitching
+from sessionlens.plans.privacy import seed_dictionary
 from sessionlens.session import materialize, run_dir
 from sessionlens.sources import archive, carriers, logs, sinks
 from sessionlens.sources import sessions as session_io
@@ -24,7 +25,10 @@ def _partition_frame(spark: SparkSession, parts: list) -> DataFrame:
 
 
 def _only(df: DataFrame, spark: SparkSession, parts: list) -> DataFrame:
-    return df.join(F.broadcast(_partition_frame(spark, parts)), ["carrier_id", "log_date"], "left_semi")
+    """Rows of the given carrier-days; the literal filters let the scan skip all other folders."""
+    carrier_ids, days = ({x[i] for x in parts} for i in (0, 1))
+    near = df.where(F.col("carrier_id").isin(*carrier_ids) & F.col("log_date").isin(*days))
+    return near.join(F.broadcast(_partition_frame(spark, parts)), ["carrier_id", "log_date"], "left_semi")
 
 
 def routed_lines(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
@@ -57,12 +61,6 @@ def partition_compaction(spark: SparkSession, data_dir: str, target: str | None
     return report.select("carrier_id", "log_date", "source_rows", "target_rows", "matched")
 
 
-def _seed_dictionary(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Start the kept dictionary from the stored table unless it already exists."""
-    store = read_table(spark, data_dir, "pseudonym_store").select("kind", "raw", "token").distinct()
-    store.write.mode("ignore").parquet(path)
-
-
 def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None,
                    target: str | None = None, timeout: int = DEFAULT_TIMEOUT_S) -> DataFrame:
     """The daily batch for a day, a month or every day present.
@@ -80,6 +78,9 @@ def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.col("reason")).alias("rejected")).collect()
     parts = sorted(((r["carrier_id"], r["log_date"]) for r in counts), key=str)
+    if not parts:  # no input in this period: nothing to write
+        nothing = sessionize.build_sessions(privacy.pseudonymize_requests(parsed), SCOPE, timeout)
+        return nothing.select(*OUTPUT_SESSION_COLUMNS)
     accepted_rows = {(r["carrier_id"], r["log_date"]): r["accepted"] for r in counts}
     rejected_rows = {(r["carrier_id"], r["log_date"]): r["rejected"] for r in counts}
 
@@ -88,7 +89,7 @@ def daily_backfill(spark: SparkSession, data_dir: str, period: str | None = None
     sinks.write_rejected(rejected, f"{root}/rejected", parts, rejected_rows)
 
     accepted = parsed.where(F.col("reason").isNull())
-    _seed_dictionary(spark, data_dir, f"{root}/pseudonyms")
+    seed_dictionary(spark, data_dir, f"{root}/pseudonyms")
     privacy.append_pseudonyms(accepted, f"{root}/pseudonyms")
 
     tokens = privacy.pseudonymize_requests(accepted)
@@ -140,7 +141,7 @@ def replay_sessions(spark: SparkSession, data_dir: str, target: str | None = Non
     cols = ["iso", "log_date", "user_id", "ts", "status", "bytes", "ip", "user_agent", "path"]
     reqs = saved.select(*cols).unionByName(fresh.select(*cols))
     dim = carriers.carrier_dimension(read_table(spark, data_dir, "carriers")).select("iso", "carrier_id")
-    reqs = reqs.join(F.broadcast(dim), "iso", "inner")
+    reqs = reqs.join(bounded_broadcast(dim, max_rows=10_000), "iso", "inner")
     sess = sessionize.build_sessions(reqs, SCOPE, timeout)
     parts = sinks.write_sessions(sess, f"{root}/sessions")
     back = sinks.read_sessions(spark, f"{root}/sessions", sess.select(*SCOPE[:2], *SESSION_COLUMNS))
