@@ -1,75 +1,44 @@
-"""Approximate aggregates with stated error bounds.
+"""Aggregates of sessions and pageviews with stated error bounds, one method at every size.
 
-* Distinct users per carrier-day use HyperLogLog++ at 1% relative standard
-  deviation (the stated 5% bound is five deviations); partitions whose
-  estimate is small are recounted exactly, so small counts are exact.
-* Duration quantiles use Spark's ``percentile_approx`` with accuracy 10,000,
-  a rank error of at most 0.01% of the rows; carriers with under 100
-  sessions take exact nearest-rank values.
-* Top pages per day count (date, page) pairs exactly with partial
-  aggregation -- the number of distinct pages bounds the shuffle -- and keep
-  pages of at least 0.5% of the day.
+* Distinct users per carrier-day come from HyperLogLog sketches with 2**14 registers:
+  exact for small groups, within about 1% for large ones.
+* Duration quantiles are taken from counts per distinct duration, of which a
+  carrier has few, and are exact nearest ranks.
+* Pageviews per day and page are counted with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
-# Partitions with fewer estimated users than this are counted exactly.
-EXACT_BELOW = 1_000
+SKETCH_BITS = 14
 
 
 def approx_unique_users(sessions: DataFrame, keys: Sequence[str] = ("carrier_id", "log_date"),
-                        rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per partition; small partitions counted exactly."""
-    keys = list(keys)
-    est = sessions.groupBy(*keys).agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (sessions.select(*keys, "user_id").join(small, keys, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct("user_id").alias("_exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("bigint").alias("users_estimate"))
-
-
-# Carriers with fewer sessions than this get exact nearest-rank quantiles: one
-# rank of slack is more than 1% of so few rows.
-EXACT_QUANTILES_BELOW = 100
-
-
-def approx_duration_quantiles(sessions: DataFrame, probs: Sequence[float] = QUANTILES,
-                              accuracy: int = 10_000) -> DataFrame:
-    """Approximate duration quantiles per carrier, one row per probability.
-
-    Large carriers use ``percentile_approx``; carriers with fewer than
-    ``EXACT_QUANTILES_BELOW`` sessions take the value at the nearest rank
-    ``round(q * n)``, gathered from at most that many durations.
-    """
-    probs = [float(p) for p in probs]
-    stats = sessions.groupBy("carrier_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("duration_s", probs, accuracy).alias("_q"))
-    small = stats.where(F.col("_n") < EXACT_QUANTILES_BELOW).select("carrier_id", "_n")
-    sorted_small = (sessions.join(small, "carrier_id", "left_semi").groupBy("carrier_id")
-                    .agg(F.sort_array(F.collect_list("duration_s")).alias("_v")))
-    p = F.array(*[F.lit(x) for x in probs])
-    exact = F.transform(p, lambda q: F.element_at(F.col("_v"), F.least(
-        F.size("_v"), F.greatest(F.lit(1), F.floor(q * F.size("_v") + F.lit(0.5)).cast("int")))))
-    q = stats.join(sorted_small, "carrier_id", "left").select(
-        "carrier_id", F.when(F.col("_v").isNotNull(), exact).otherwise(F.col("_q")).alias("_q"))
-    return q.select("carrier_id", F.explode(F.arrays_zip(p.alias("q"), F.col("_q").alias("duration_s"))).alias("_z")
-                    ).select("carrier_id", F.col("_z.q").alias("q"),
-                             F.col("_z.duration_s").cast("bigint").alias("duration_s"))
-
-
-def approx_top_pages(requests_with_page: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Pages with at least ``min_share`` of their day's pageviews, with counts."""
+                        bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct users per partition."""
+    return sessions.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(bits))).alias("users_estimate"))
+
+
+def approx_duration_quantiles(sessions: DataFrame, probs: Sequence[float] = QUANTILES) -> DataFrame:
+    """Duration at the rank nearest to ``q * n`` per carrier, one row per probability."""
+    counts = sessions.groupBy("carrier_id", "duration_s").agg(F.count(F.lit(1)).alias("_n"))
+    carrier = Window.partitionBy("carrier_id")
+    upto = counts.select("carrier_id", "duration_s",
+                         F.sum("_n").over(carrier.orderBy("duration_s")).alias("_upto"),
+                         F.sum("_n").over(carrier).alias("_all"))
+    ranked = upto.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
+    rank = F.greatest(F.lit(1), F.floor(F.col("q") * F.col("_all") + F.lit(0.5)))
+    return (ranked.where(F.col("_upto") >= rank).groupBy("carrier_id", "q")
+            .agg(F.min("duration_s").cast("bigint").alias("duration_s")))
+
+
+def approx_top_pages(requests_with_page: DataFrame) -> DataFrame:
+    """Pageviews of every page per day."""
     pv = requests_with_page.where(F.col("page").isNotNull()).withColumn("date", F.to_date("ts"))
-    counts = pv.groupBy("date", "page").agg(F.count(F.lit(1)).alias("views_estimate"))
-    totals = counts.groupBy("date").agg(F.sum("views_estimate").alias("_day"))
-    return (counts.join(totals, "date", "inner")
-            .where(F.col("views_estimate") >= F.col("_day") * F.lit(min_share))
-            .select("date", "page", "views_estimate"))
+    return pv.groupBy("date", "page").agg(F.count(F.lit(1)).alias("views_estimate"))

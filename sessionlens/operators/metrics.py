@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.pages import page_of_path
+
 from sessionlens.constants import UNKNOWN_USER
 
 
@@ -128,6 +130,16 @@ def monthly_session_count(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"))
 
 
+def landing_page_report(sessions: DataFrame) -> DataFrame:
+    """Sessions and mean duration per landing page category, carrier and month of the partition date.
+
+    Landing pages without a category, such as assets and ``/``, count under an empty name.
+    """
+    page = F.coalesce(page_of_path(F.col("landing_page")), F.lit(""))
+    return (sessions.groupBy("carrier_id", F.trunc("log_date", "month").alias("month"), page.alias("page"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.expr("sum(duration_s) div count(1)").alias("avg_duration_s")))
+
+
 def pageviews_by_page(requests_with_page: DataFrame) -> DataFrame:
     """Pageviews per page category (null pages are not pageviews)."""
     return (requests_with_page.where(F.col("page").isNotNull())

@@ -63,6 +63,11 @@ def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.segment_coverage(segment(spark, data_dir), history(spark, data_dir))
 
 
+def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and mean duration per landing page category, carrier and month."""
+    return metrics.landing_page_report(history(spark, data_dir))
+
+
 def metric_totals(spark: SparkSession, data_dir: str, column: str = "bytes") -> DataFrame:
     """Per-user sums of a session column plus a grand total."""
     return metrics.metric_totals(history(spark, data_dir), column)

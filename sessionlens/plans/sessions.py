@@ -8,7 +8,9 @@ from sessionlens.constants import (DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE
                                    REQUEST_COLUMNS, SESSION_COLUMNS)
 from sessionlens.operators import filters, metrics, sessionize, stitching
 from sessionlens.plans.logs import requests, saved_requests
+from sessionlens.session import run_dir
 from sessionlens.sources import sessions as session_io
+from sessionlens.sources.sinks import write_report
 from sessionlens.sources.tables import read_table
 
 LOCAL_SESSION_COLUMNS = ("user_id", "session_start", "duration_s", "bytes", "ip", "pageviews", "variety",
@@ -61,9 +63,10 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_activity(local_sessions(spark, data_dir))
 
 
-def session_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local sessions rendered as report rows (short landing page)."""
-    rows = session_io.csv_report_lines(local_sessions(spark, data_dir))
+def session_csv_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write local sessions as a report with one header; return its rows (short landing page)."""
+    rows = session_io.csv_report_lines(local_sessions(spark, data_dir)).checkpoint(eager=True)
+    write_report(rows, target or f"{run_dir(spark, 'session_csv_report')}/report")
     return rows.select("msisdn", "session_start", "duration", "bytes", "ip", "pageviews", "variety",
                        "landing", "device", "useragent")
 
