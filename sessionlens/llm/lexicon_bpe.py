@@ -284,7 +284,8 @@ def frequent_words(documents: DataFrame, tokenizer_file: str, share: float = FRE
             if n > 1:
                 for word in rules.normalized_words(chunk):
                     words[word] += n
-        found = {w: n for w, n in words.items() if n >= chunks.total() * share / 2}
+        enough = chunks.total() * share / 2
+        found = {w: n for w, n in words.items() if n >= enough}
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
                                          names=["word", "n"])
 
