@@ -154,16 +154,22 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     # Equal sets count once from here on, as the one with the least doc_id.
     classes = stored(sets.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("least")), "distinct-sets", 3)
     sharing = Window.partitionBy("shingle")
+    weakest_first = Window.partitionBy("set").orderBy("shared", "pivot").rowsBetween(Window.unboundedPreceding, 0)
     shared = (sets.join(classes.select("set", "least"), "set").where(F.col("doc_id").eqNullSafe(F.col("least")))
               .select("set", F.explode("firsts").alias("shingle"))
               .select("set", F.min("set").over(sharing).alias("pivot"), F.max("set").over(sharing).alias("last"))
-              .where("pivot < last").groupBy("set").agg(F.count("*").alias("shared"), F.collect_set("pivot").alias("pivots")))
-    # A similar set may be smaller, and then has a smaller margin.
-    enough = F.col("shared") > F.floor(F.col("n") * percent * MARGIN / 10_000)
+              .where("pivot < last").groupBy("set", "pivot").agg(F.count("*").alias("shared"))
+              .select("set", "pivot", F.sum("shared").over(Window.partitionBy("set")).alias("shared"),
+                      F.sum("shared").over(weakest_first).alias("up_to_here")))
+    # A similar set may be smaller, and then has a smaller margin.  Two similar sets share more first
+    # shingles than the margin, so if each leaves the regions that hold up to half of its own, one remains
+    # where they meet.
+    margin = F.col("n") * percent * MARGIN / 10_000
+    enough = (F.col("shared") > F.floor(margin)) & (F.col("up_to_here") > margin / 2)
     region = Window.partitionBy("pivot")
     # A region too large for one task is cut into blocks, and every two blocks meet in a task.
     regions = stored(
-        classes.join(shared, "set").where(enough).select("set", "least", "n", F.explode("pivots").alias("pivot"))
+        classes.join(shared, "set").where(enough)
         .select("set", "least", "pivot", F.count("*").over(region).alias("members"),
                 F.ceil(F.sum("n").over(region) / REGION_SHINGLES).cast("int").alias("blocks"))
         .where("members > 1").drop("members"), "regions", 4)
