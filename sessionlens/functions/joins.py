@@ -17,15 +17,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when few unsplittable files would keep most idle.
 
     A single unsplittable file (one gzip log, one Parquet row group) is read
-    by one task; per-line parsing after it would then run on one core.  When
-    the input already has enough splits this is a no-op.
+    by one task; heavy per-line work after it would then run on one core.
+    With splits for a quarter of the cores, moving every line costs more than it gains.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 4 * df.rdd.getNumPartitions() < cores else df

@@ -1,93 +1,72 @@
 """Request filters: campaign allow-lists, reserved users, user sampling, pageviews.
 
 In every allow-list an empty list keeps every row, and tests are compared on
-raw values, before pseudonymization.  Campaigns are a small hand-kept table;
-each campaign's lists are folded into one ``Column`` predicate (empty lists
-drop out), so a campaign filter is one pass with no Python in the row path.
+raw values, before pseudonymization.  Requests are joined with the campaigns
+table, so any number of campaigns and list entries will do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.functions.pages import page_of_path_local
 
 
-# Campaigns are a hand-kept configuration table; more rows than this is an error.
-MAX_CAMPAIGNS = 10_000
+# The single allow-lists of a campaign, by column of the campaigns table.
+ALLOW_LISTS = ("hours", "users", "statuses", "min_bytes", "ips", "agent_substrings", "path_prefixes")
+
 
+def _given(field: str) -> Column:
+    return F.coalesce(F.size(f"_{field}"), F.lit(0)) > 0
 
-def campaign_predicate(hours=(), users=(), statuses=(), min_bytes=None, ips=(),
-                       agent_substrings=(), path_prefixes=()) -> Column:
-    """The AND of a campaign's non-empty tests on a request row.
 
-    Empty lists and a null minimum are left out of the expression altogether.
-    """
-    tests = []
-    if hours:
-        tests.append(F.hour("ts").isin(*[int(h) for h in hours]))
-    if users:
-        tests.append(F.col("user_id").isin(*users))
-    if statuses:
-        tests.append(F.col("status").isin(*[int(s) for s in statuses]))
-    if min_bytes is not None:
-        tests.append(F.col("bytes") >= F.lit(int(min_bytes)))
-    if ips:
-        tests.append(F.col("ip").isin(*ips))
-    if agent_substrings:
-        tests.append(_any(F.col("user_agent").contains(F.lit(a)) for a in agent_substrings))
-    if path_prefixes:
-        tests.append(_any(F.col("path").startswith(F.lit(p)) for p in path_prefixes))
-    return _all(tests)
-
-
-def _any(cols) -> Column:
-    out = None
-    for c in cols:
-        out = c if out is None else out | c
-    return F.coalesce(out, F.lit(False)) if out is not None else F.lit(False)
-
-
-def _all(cols) -> Column:
-    out = F.lit(True)
-    for c in cols:
-        out = out & F.coalesce(c, F.lit(False))
-    return out
-
-
-def load_campaigns(campaigns: DataFrame, campaign: str | None = None) -> list[dict]:
-    """The (selected) campaigns as plain dicts; the table must stay small."""
-    camp = campaigns if campaign is None else campaigns.where(F.col("name") == campaign)
-    rows = camp.limit(MAX_CAMPAIGNS + 1).collect()
-    if len(rows) > MAX_CAMPAIGNS:
-        raise ValueError(f"more than {MAX_CAMPAIGNS} campaigns")
-    return [r.asDict() for r in rows]
+def _test(field: str) -> Column:
+    """Whether a request passes one allow-list (``_<field>``) of the campaign beside it."""
+    allowed = F.col(f"_{field}")
+    if field == "min_bytes":
+        return allowed.isNull() | F.coalesce(F.col("bytes") >= allowed, F.lit(False))
+    if field == "agent_substrings":
+        fits = F.exists(allowed, lambda x: F.col("user_agent").contains(x))
+    elif field == "path_prefixes":
+        fits = F.exists(allowed, lambda x: F.col("path").startswith(x))
+    else:
+        value = {"hours": F.hour("ts").cast("bigint"), "statuses": F.col("status").cast("bigint"),
+                 "users": F.col("user_id"), "ips": F.col("ip")}[field]
+        fits = F.array_contains(allowed, value)
+    return ~_given(field) | F.coalesce(fits, F.lit(False))
 
 
-def campaign_filter(requests: DataFrame, campaigns: DataFrame, campaign: str | None = None) -> DataFrame:
-    """One row per (request, campaign) that the campaign keeps.
+def _tagging(tag: str) -> Callable[[Column], Column]:
+    return lambda value: F.concat(F.lit(f"{tag}:"), value)
 
-    Each campaign's allow-lists become one predicate; a request row gets the
-    array of campaign names it passes, exploded, so the whole filter is one
-    pass over the requests with no join.
+
+def _kept(requests: DataFrame, campaigns: DataFrame, campaign: str | None, fields: Sequence[str]) -> DataFrame:
+    """One row per (request, campaign) that passes the campaign's tests of ``fields``.
+
+    Campaigns that list users meet only those users' requests, others that list
+    ips only those ips'; a campaign with neither has to be tested on every request.
     """
-    specs = load_campaigns(campaigns, campaign)
-    if not specs:
-        return requests.withColumn("campaign", F.lit(None).cast("string")).where(F.lit(False))
-    names = []
-    for spec in specs:
-        pred = campaign_predicate(
-            spec.get("hours") or (), spec.get("users") or (), spec.get("statuses") or (),
-            spec.get("min_bytes"), spec.get("ips") or (), spec.get("agent_substrings") or (),
-            spec.get("path_prefixes") or ())
-        names.append(F.when(pred, F.lit(spec["name"])))
-    passed = F.filter(F.array(*names), lambda n: n.isNotNull())
-    return requests.select(F.explode(passed).alias("campaign"), "*")
+    chosen = campaigns if campaign is None else campaigns.where(F.col("name") == campaign)
+    rules = chosen.select(F.col("name").alias("campaign"), *[F.col(x).alias(f"_{x}") for x in fields])
+    request_keys, rule_keys = [F.lit("")], F.array(F.lit(""))
+    for field, column in (("ips", "ip"), ("users", "user_id")):
+        if field in fields:
+            request_keys.append(_tagging(field)(F.col(column)))
+            listed = F.transform(F.array_distinct(f"_{field}"), _tagging(field))
+            rule_keys = F.when(_given(field), listed).otherwise(rule_keys)
+    keyed = requests.select("*", F.explode(F.array(*request_keys)).alias("_key"))
+    joined = keyed.join(rules.select("*", F.explode(rule_keys).alias("_key")), "_key")
+    for field in fields:
+        joined = joined.where(_test(field))
+    return joined.select("campaign", *requests.columns)
 
 
-# The single allow-lists of a campaign, by column of the campaigns table.
-ALLOW_LISTS = ("hours", "users", "statuses", "min_bytes", "ips", "agent_substrings", "path_prefixes")
+def campaign_filter(requests: DataFrame, campaigns: DataFrame, campaign: str | None = None) -> DataFrame:
+    """One row per (request, campaign) that passes all of the campaign's allow-lists."""
+    return _kept(requests, campaigns, campaign, ALLOW_LISTS)
 
 
 def allow_list_filter(requests: DataFrame, campaigns: DataFrame, field: str,
@@ -99,18 +78,7 @@ def allow_list_filter(requests: DataFrame, campaigns: DataFrame, field: str,
     """
     if field not in ALLOW_LISTS:
         raise ValueError(f"unknown allow-list {field!r}")
-    specs = load_campaigns(campaigns, campaign)
-    if not specs:
-        return requests.withColumn("campaign", F.lit(None).cast("string")).where(F.lit(False))
-    names = []
-    for spec in specs:
-        value = spec.get(field)
-        if field != "min_bytes":
-            value = value or ()
-        pred = campaign_predicate(**{field: value})
-        names.append(F.when(pred, F.lit(spec["name"])))
-    passed = F.filter(F.array(*names), lambda n: n.isNotNull())
-    return requests.select(F.explode(passed).alias("campaign"), "*")
+    return _kept(requests, campaigns, campaign, [field])
 
 
 def filter_reserved_users(requests: DataFrame, minimum: int = 1000) -> DataFrame:

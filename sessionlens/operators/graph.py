@@ -5,8 +5,8 @@ filters them.  Vertex sets (seeds, frontiers) stay DataFrames, so nothing
 data-sized reaches the driver.  "Either end in a set" is planned as two
 left joins against the *distinct* set with a flag each, which neither
 duplicates nor drops stored rows and avoids an OR join condition (that would
-become a nested loop).  Small sets are broadcast after a size check; large
-ones are shuffle-joined, and AQE splits partitions of hot vertices.
+become a nested loop).  Sets are stored once, so Spark knows their size in
+bytes and broadcasts the small ones; AQE splits partitions of hot vertices.
 """
 
 from __future__ import annotations
@@ -14,19 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.functions.joins import bounded_broadcast
-
-# Vertex sets up to this many ids are broadcast to the edge list.
-MAX_BROADCAST_VERTICES = 5_000_000
+from sessionlens.session import materialize
 
 
 def _id_set(ids: DataFrame) -> DataFrame:
-    """The distinct ids, checkpointed once, broadcast when the checked count allows.
-
-    The checkpoint keeps the size check and the join from each recomputing
-    the plan that found the ids (text matching, earlier hops).
-    """
-    return bounded_broadcast(ids.select("id").distinct().checkpoint(eager=True), MAX_BROADCAST_VERTICES)
+    """The distinct ids, stored so that no join repeats the plan that found them."""
+    return materialize(ids.select("id").distinct(), "vertex-set")
 
 
 def _with_flags(edges: DataFrame, ids: DataFrame) -> DataFrame:
@@ -108,10 +101,11 @@ def friend_interest_share(egos: DataFrame, labels: DataFrame) -> DataFrame:
 
 def graph_sizes(edges: DataFrame, seeds: DataFrame, hops: int = 2) -> DataFrame:
     """Seeds, then edges and distinct vertices of each expansion stage."""
-    one = incident_edges(edges, seeds)
-    two = expand(edges, seeds, hops)
-    ind = induced_edges(edges, seeds)
-    core = core_neighborhood(edges, seeds)
+    one = materialize(incident_edges(edges, seeds), "one-hop")
+    two = expand(edges, edge_vertices(one), hops - 1) if hops > 1 else expand(edges, seeds, hops)
+    two = materialize(two, "last-hop")
+    ind = materialize(induced_edges(edges, seeds), "induced")
+    core = materialize(incident_edges(edges, edge_vertices(ind)), "core")
 
     def stage(name, e):
         return e.agg(F.lit(name).alias("stage"),
@@ -142,9 +136,9 @@ def interest_propagation(edges: DataFrame, seeds: DataFrame, iterations: int = 5
     """
     und = (edges.select("src", "dst").where(F.col("src") != F.col("dst"))
            .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    adj = und.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-        und.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    degree = adj.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
+    adj = materialize(und.select(F.explode(F.array(
+        F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v"))
+    )).alias("_e")).select("_e.u", "_e.v"), "neighbours")
     vertices = adj.select(F.col("v").alias("id")).distinct()
     s = seeds.select("id").distinct().withColumn("_seed", F.lit(1.0))
     base = vertices.unionByName(seeds.select("id")).distinct().join(s, "id", "left").select(
@@ -153,11 +147,10 @@ def interest_propagation(edges: DataFrame, seeds: DataFrame, iterations: int = 5
     score = base.select("id", F.col("seed").alias("p"))
     for _ in range(int(iterations)):
         msgs = adj.join(score.select(F.col("id").alias("u"), "p"), "u", "inner").groupBy("v").agg(
-            F.sum("p").alias("_sum"))
+            F.avg("p").alias("_mean"))
         nxt = (base.join(msgs.withColumnRenamed("v", "id"), "id", "left")
-               .join(degree.withColumnRenamed("v", "id"), "id", "left")
                .select("id", ((1.0 - damping) * F.col("seed")
-                              + damping * F.coalesce(F.col("_sum") / F.col("deg"), F.lit(0.0))).alias("p")))
+                              + damping * F.coalesce("_mean", F.lit(0.0))).alias("p")))
         score = nxt.checkpoint(eager=True)
     return score.join(base, "id").select("id", F.col("seed").cast("boolean").alias("is_seed"),
                                          F.col("p").alias("probability"))

@@ -14,8 +14,8 @@ keyword and method, so it runs once per *distinct* token:
   rule;
 * descriptions are keyed by an MD5 of their text and tokenized where they
   are read; token rows carry the 32-character key, never the whole text,
-  through a shuffle, and matched vocabularies reach them by (size-checked)
-  broadcast.
+  through a shuffle; matched tokens are stored once, and Spark broadcasts
+  them to the descriptions where their size allows.
 """
 
 from __future__ import annotations
@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.joins import bounded_broadcast
 from sessionlens.functions.text import edit_budget, root_cut, tokens
+from sessionlens.session import materialize
 
 # Rule tables are hand-written models; more rules than this are not broadcast.
 MAX_BROADCAST_RULES = 100_000
-# Matched vocabularies up to this many rows are broadcast to the descriptions.
-MAX_BROADCAST_MATCHES = 2_000_000
 
 
 def token_occurrences(profiles: DataFrame) -> DataFrame:
@@ -110,9 +109,8 @@ def keyed_texts(profiles: DataFrame) -> DataFrame:
 
 
 def text_interests(texts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Distinct ``(_tk, interest)`` for texts with a token matching the interest."""
-    matched = matches.select("token", "interest").distinct()
-    matched = bounded_broadcast(matched, MAX_BROADCAST_MATCHES)
+    """Distinct ``(_tk, interest)`` for texts, or users, with a token matching the interest."""
+    matched = materialize(matches.select("token", "interest").distinct(), "matched-tokens")
     toks = texts.select("_tk", F.explode(F.array_distinct("toks")).alias("token"))
     return toks.join(matched, "token", "inner").select("_tk", "interest").distinct()
 
@@ -125,10 +123,8 @@ def interest_users(profiles: DataFrame, rules: DataFrame,
                    interests: Sequence[str] | None = None) -> DataFrame:
     """Distinct ``(user_id, interest)`` whose description matches a rule of it."""
     rules = _selected_rules(rules, interests)
-    texts = keyed_texts(profiles)
-    ti = text_interests(texts, match_vocabulary(vocabulary(profiles), rules))
-    keyed = profiles.where(F.col("text").isNotNull()).select("user_id", F.md5("text").alias("_tk"))
-    return keyed.join(ti, "_tk", "inner").select("user_id", "interest").distinct()
+    users = profiles.select(F.col("user_id").alias("_tk"), tokens(F.col("text")).alias("toks"))
+    return text_interests(users, match_vocabulary(vocabulary(profiles), rules)).withColumnRenamed("_tk", "user_id")
 
 
 def interest_vocabulary(profiles: DataFrame, rules: DataFrame, k: int = 100,

@@ -17,7 +17,8 @@ PARSED_COLUMNS = ("file_name", "user_id", "ts", "status", "bytes", "ip", "user_a
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(logs.log_scan(read_table(spark, data_dir, "access_lines")))
+    """Log lines for parsing, which is heavy enough to be spread over all cores."""
+    return spread(log_scan(spark, data_dir))
 
 
 def requests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -30,13 +31,13 @@ def saved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank access-log line with its file."""
-    return lines(spark, data_dir)
+    return logs.log_scan(read_table(spark, data_dir, "access_lines"))
 
 
 def log_discovery(spark: SparkSession, data_dir: str, iso: str | None = None,
                   period: str | None = None) -> DataFrame:
     """Lines selected by the country and day of their file name."""
-    return logs.discover_logs(lines(spark, data_dir), iso, period)
+    return logs.discover_logs(log_scan(spark, data_dir), iso, period)
 
 
 def carrier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
