@@ -50,6 +50,11 @@ def carrier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.carrier_conflicts(read_table(spark, data_dir, "carriers"))
 
 
+def carrier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries' log lines reach a carrier, and which are lost to missing or conflicting codes."""
+    return carriers.carrier_audit(read_table(spark, data_dir, "carriers"), log_discovery(spark, data_dir))
+
+
 def attach_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovered lines of all countries and days with their carrier code."""
     return logs.attach_carrier(log_discovery(spark, data_dir), carrier_dimension(spark, data_dir))
