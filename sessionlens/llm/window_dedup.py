@@ -1,9 +1,14 @@
 """Remove passages that occur more than once in a corpus, by counting fixed-length word windows.
 
 Every window of words has a Rabin-Karp hash.  Counting all of them would shuffle a hash per
-word of the corpus, so windows are sieved first: each has an anchor, the run of fewer words in
-it with the least hash.  Equal windows have equal anchors, and about one word in ten begins
-an anchor.  Only windows whose anchor occurs again are counted; the rest are unique.
+word of the corpus, so windows are sieved first.  Each window has an anchor, the run of fewer
+words in it with the least hash; neighbouring windows with the same anchor form a span of text.
+Equal windows have equal anchors, and about one word in ten begins an anchor.
+
+* A span whose anchor occurs nowhere else holds no repeated window.
+* A span that occurs again as a whole has only repeated windows.
+* The rest, where copies begin, end or differ, have their windows counted one by one, a
+  single time for each different span.
 """
 
 from __future__ import annotations
@@ -17,17 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sessionlens.llm.small_tables import stored, text_mark
-from sessionlens.llm.words import Words, text_slices
+from sessionlens.llm.words import Words, rolling_hash, text_slices
 from sessionlens.session import materialize
 
 ANCHOR_WORDS = 16
-_NO_ID = -(2**63)
 
 
-def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word and hash of every window, and its anchor's first word and hash."""
+def _spans(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word of the first and last window of every span, and the hashes of its anchor and text."""
     run = min(ANCHOR_WORDS, size)
-    first, value, _ = words.windows(size)
+    first, _, _ = words.windows(size)
     gram = np.full(len(words.start) + 1, ~np.uint64(0))
     at, held, _ = words.windows(run)
     gram[at] = held
@@ -35,31 +39,35 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for step in range(1, size - run + 1):
         better = gram[first + step] < gram[best]
         best[better] = first[better] + step
-    return first, value, best, gram[best]
+    anchor, begin, windows = np.unique(best, return_index=True, return_counts=True)
+    begin = first[begin]
+    last = begin + windows - 1
+    return begin, last, gram[anchor], rolling_hash(words.hash, begin, last + size)
 
 
 def _rows_of(words: Words, first: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.word_at, first, "right") - 1
 
 
-def _merged(starts: Column, size: int) -> Column:
-    """Maximal word intervals [from, to) covered by windows with the given sorted first words."""
+def _merged(spans: Column, size: int) -> Column:
+    """Maximal word intervals [from, to) covered by the windows of sorted spans (first, last)."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def merge(starts: pa.Array) -> pa.Array:
-        at = starts.offsets.to_numpy()
-        first = starts.values.to_numpy()[at[0]:at[-1]]
-        at = at - at[0]
+    def merge(spans: pa.Array) -> pa.Array:
+        flat, count = spans.flatten(), spans.value_lengths().to_numpy()
+        # Each row's words are numbered apart from those of other rows.
+        apart = np.repeat(np.arange(len(count)), count) << 32
+        first, end = (flat.field(x).to_numpy().astype(np.int64) + apart for x in ("first", "last"))
+        end = np.maximum.accumulate(end + size) if len(end) else end
         opens = np.ones(len(first), bool)
-        opens[1:] = np.diff(first) > size
-        opens[at[:-1][np.diff(at) > 0]] = True
+        opens[1:] = first[1:] > end[:-1]
         begin = np.flatnonzero(opens)
-        last = np.append(begin[1:], len(first)) - 1 if len(begin) else begin
-        bounds = np.stack((first[begin], first[last] + size), 1).ravel()
-        return pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(begin, at), pa.int32()),
-                                        pa.array(bounds, pa.int32()))
+        stop = np.append(begin[1:], len(first))[:len(begin)] - 1
+        bounds = np.stack((first[begin], end[stop]), 1).ravel() & 0xFFFFFFFF
+        at = np.searchsorted(begin, np.concatenate(([0], np.cumsum(count))))
+        return pa.ListArray.from_arrays(pa.array(2 * at, pa.int32()), pa.array(bounds, pa.int32()))
 
-    return merge(starts)
+    return merge(spans)
 
 
 @F.arrow_udf(StructType([StructField("text", StringType()), StructField("words", LongType()),
@@ -101,7 +109,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     A null text becomes empty; repeated rows repeat each other's windows; documents shorter than
     a window stay as they are; an empty table gives no rows.
     """
-    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), text_mark(F.col("text")).alias("_row")]
+    row = [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"),
+           text_mark(F.col("text")).alias("_row")]
     texts = documents.select(*row, "text")
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,40 +118,53 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 words = Words(part.column("text"))
-                _, _, best, value = _anchors(words, size)
-                best, which = np.unique(best, return_index=True)
-                owner = _rows_of(words, best)
+                first, last, anchor, span = _spans(words, size)
+                owner = _rows_of(words, first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_doc").take(pa.array(owner)), part.column("_row").take(pa.array(owner)),
-                     pa.array((best - words.word_at[owner]).astype(np.int32)), pa.array(value[which].view(np.int64))],
-                    names=["_doc", "_row", "at", "anchor"])
-
-    anchors = texts.mapInArrow(find, "_doc long, _row int, at int, anchor long")
-    again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspect = stored(anchors.join(again, "anchor").groupBy("_doc", "_row").agg(F.collect_set("at").alias("anchors")),
-                     "repeated-anchors", 2 + F.size("anchors"))
+                     *(pa.array((x - words.word_at[owner]).astype(np.int32)) for x in (first, last)),
+                     pa.array(anchor.view(np.int64)), pa.array(span.view(np.int64))],
+                    names=["_doc", "_row", "first", "last", "anchor", "span"])
+
+    spans = materialize(texts.mapInArrow(
+        find, "_doc long, _row int, first int, last int, anchor long, span long"), "spans")
+    anchors = stored(spans.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
+                     .where("n > 1").select("anchor", "differ"), "repeated-anchors")
+    suspect = materialize(spans.join(anchors, "anchor").drop("anchor"), "suspect-spans")
+    place = ["_doc", "_row", "first", "last"]
+    differing = suspect.where("differ")
+    kinds = materialize(differing.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")),
+                        "different-spans")
+    again = stored(kinds.where("n > 1").select("span"), "repeated-spans")
+    listed = stored(kinds.select("one.*").groupBy("_doc", "_row").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans")), "listed-spans", 2 + 2 * F.size("spans"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                words, held = Words(part.column("text")), part.column("anchors")
-                wanted = np.zeros(len(words.start) + 1, bool)
-                wanted[held.flatten().to_numpy() + np.repeat(words.word_at[:-1], held.value_lengths().to_numpy())] = True
-                first, value, best, _ = _anchors(words, size)
-                first, value = first[wanted[best]], value[wanted[best]]
-                owner = _rows_of(words, first)
+                words, held = Words(part.column("text")), part.column("spans")
+                flat = held.flatten()
+                begin, last = (flat.field(x).to_numpy().astype(np.int64) for x in ("first", "last"))
+                windows = last - begin + 1
+                owner = np.repeat(np.repeat(np.arange(b - a), held.value_lengths().to_numpy()), windows)
+                first = np.arange(len(owner)) + np.repeat(begin - np.cumsum(windows) + windows, windows)
+                start = first + words.word_at[owner]
+                value = rolling_hash(words.hash, start, start + size)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_doc").take(pa.array(owner)), part.column("_row").take(pa.array(owner)),
-                     pa.array((first - words.word_at[owner]).astype(np.int32)), pa.array(value.view(np.int64))],
+                     pa.array(first.astype(np.int32)), pa.array(value.view(np.int64))],
                     names=["_doc", "_row", "first", "window"])
 
-    windows = materialize(texts.join(suspect, ["_doc", "_row"]).mapInArrow(
+    windows = materialize(texts.join(listed, ["_doc", "_row"]).mapInArrow(
         count, "_doc long, _row int, first int, window long"), "windows")
-    repeated = windows.groupBy("window").count().where("count > 1").select("window")
-    starts = (windows.join(repeated, "window").groupBy("_doc", "_row")
-              .agg(F.sort_array(F.collect_set("first")).alias("starts")))
-    intervals = stored(starts.select("_doc", "_row", _merged(F.col("starts"), size).alias("_bounds")),
+    repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    removed = (suspect.where("not differ").select(*place)
+               .union(differing.join(again, "span").select(*place))
+               .union(windows.join(repeated, "window").select("_doc", "_row", "first", F.col("first").alias("last"))))
+    intervals = stored(removed.groupBy("_doc", "_row")
+                       .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+                       .select("_doc", "_row", _merged(F.col("spans"), size).alias("_bounds")),
                        "repeated-passages", 2 + F.size("_bounds"))
     columns = [x for x in documents.columns if x != "passages"]
     joined = documents.select(*columns, *row).join(intervals, ["_doc", "_row"], "left")
