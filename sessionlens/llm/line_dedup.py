@@ -42,7 +42,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 3, min_chars: i
              .where(F.length("_line") >= min_chars)
              .select("_doc", "_row", "_at", key.alias("_key")).where(F.length("_key") >= min_chars)
              .select("_doc", "_row", "_at", F.xxhash64("_key").alias("_h"),
-                     F.xxhash64("_key", F.lit(1)).alias("_g")))
+                     F.xxhash64(F.lit(1), "_key").alias("_g")))
     keyed = materialize(keyed, "line-hashes")
     shared = (keyed.select("_h", "_g", "_doc").distinct()
               .groupBy("_h", "_g").agg(F.count("*").alias("_n"), F.max("_doc").alias("_last"))

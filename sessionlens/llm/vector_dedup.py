@@ -3,7 +3,7 @@
 A vector is rotated at random by three rounds of sign flips and fast Hadamard transforms, and
 hashed to the signed axis nearest to it.  Several such hashes name a bucket of a table, and the
 vector is also put into the buckets that the second-nearest axes name.  Vectors that meet in a
-bucket are compared exactly.
+bucket are compared exactly; of several buckets with the same vectors, one is enough.
 """
 
 from __future__ import annotations
@@ -60,9 +60,16 @@ def bucket_codes(unit: np.ndarray, hashes: int, tables: int = TABLES, seed: int
     return out.view(np.int64)
 
 
+def _unit(lists: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of length 1, in double precision."""
+    x = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.sqrt((x * x).sum(1, keepdims=True))
+
+
 def _compare(unit: np.ndarray, codes: np.ndarray, side: np.ndarray, bucket: int,
              threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Similar pairs (one, other, whether this is the first bucket that they share)."""
+    """Similar pairs (one, other, whether this is the first bucket that they share); code 0 is no bucket."""
     last = np.iinfo(np.int64).max
     for at in range(0, len(unit), 256):
         one, other = np.nonzero(unit[at:at + 256] @ unit[at:].T >= threshold)
@@ -71,7 +78,8 @@ def _compare(unit: np.ndarray, codes: np.ndarray, side: np.ndarray, bucket: int,
         one, other = one[apart], other[apart]
         for cut in range(0, len(one), 50_000):
             a, b = one[cut:cut + 50_000], other[cut:cut + 50_000]
-            shared = np.where(codes[a][:, :, :, None] == codes[b][:, :, None, :], codes[a][:, :, :, None], last)
+            left, right = codes[a][:, :, :, None], codes[b][:, :, None, :]
+            shared = np.where((left == right) & (left != 0), left, last)
             shared = shared.min((2, 3))
             first = shared[np.arange(len(a)), (shared < last).argmax(1)]
             yield a, b, first == bucket
@@ -87,12 +95,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     non-finite values link with nothing, nor do vectors of different lengths.  Equal vectors are
     compared once; repeated rows count as further vectors; an empty table gives no rows.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     sound = (F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    classes = materialize(vectors.where(sound).groupBy("embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    shape = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    marks = [F.when(sound, F.xxhash64("embedding")).alias("mark"),
+             F.when(sound, F.xxhash64(F.lit(1), "embedding")).alias("second_mark")]
+    classes = vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    shape = vectors.where(sound).agg(F.count("*"), F.max(F.size("embedding"))).first()
     # Enough hashes for several times more buckets than vectors.
     hashes = max(1, math.ceil(math.log(16 * max(shape[0], 1)) / math.log(2 * max(shape[1] or 1, 2))))
 
@@ -105,39 +115,43 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
                     if not len(rows):
                         continue
                     part = batch.take(pa.array(rows))
-                    x = part.column("embedding").flatten().to_numpy().reshape(-1, size)
-                    x = x / np.abs(x).max(1, keepdims=True)
-                    x /= np.sqrt((x * x).sum(1, keepdims=True))
-                    codes = bucket_codes(x, hashes, tables).reshape(len(x), -1)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("vec_id"), part.column("copies"), pa.array([v.tobytes() for v in x], pa.binary()),
-                         pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * codes.shape[1], pa.int32()),
-                                                  pa.array(codes.ravel()))],
-                        names=["vec_id", "copies", "unit", "codes"])
-
-    placed = materialize(classes.mapInArrow(place, "vec_id long, copies long, unit binary, codes array<long>"),
-                         "vector-buckets")
+                    codes = bucket_codes(_unit(part.column("embedding")), hashes, tables).reshape(len(rows), -1)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * codes.shape[1], pa.int32()),
+                                                     pa.array(codes.ravel()))
+                    yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "codes"])
+
+    placed = materialize(classes.select("vec_id", "copies", *marks, "embedding").mapInArrow(
+        place, f"vec_id long, copies long, mark long, second_mark long, embedding {kind}, codes array<long>"),
+        "vector-buckets")
     # Most vectors are alone in their buckets and go no further.
-    buckets = stored(placed.select(F.explode(F.array_distinct("codes")).alias("bucket")).groupBy("bucket").count()
-                     .where("count > 1").select("bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")),
-                     "shared-buckets", 2)
+    members = placed.select("mark", F.explode(F.array_distinct("codes")).alias("bucket"))
+    shared = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
+    members = materialize(members.join(shared, "bucket"), "bucket-members")
+    different = stored(members.groupBy("bucket").agg(F.count("*").alias("n"), F.expr("bit_xor(mark)").alias("all"))
+                       .groupBy("n", "all").agg(F.min("bucket").alias("bucket"))
+                       .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "different-buckets", 2)
+    meets = stored(members.join(different, "bucket").groupBy("mark").agg(
+        F.collect_set(F.struct("bucket", "blocks")).alias("meets")), "vector-meetings", 1 + 2 * F.size("meets"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    meeting = (placed.select("*", F.explode(F.array_distinct("codes")).alias("bucket")).join(buckets, "bucket")
+    codes = F.transform("codes", lambda x: F.when(F.array_contains("meets.bucket", x), x).otherwise(F.lit(0)))
+    meeting = (placed.join(meets, "mark")
+               .select("vec_id", "copies", "embedding", codes.alias("codes"), F.inline("meets"))
                .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
                .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-                       "bucket", "own", "vec_id", "copies", "unit", "codes"))
+                       "bucket", "own", "vec_id", "copies", "embedding", "codes"))
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             task, ids, copies, bucket, side = (table[x].to_numpy() for x in ("task", "vec_id", "copies", "bucket", "own"))
-            units, codes = table["unit"].to_pylist(), table["codes"].combine_chunks()
+            vectors, codes = (pa.concat_arrays(table[x].chunks) for x in ("embedding", "codes"))
+            sizes = vectors.value_lengths().to_numpy()
             codes = codes.flatten().to_numpy().reshape(len(ids), tables, -1)
             edge = np.concatenate(([0], np.flatnonzero(np.diff(task)) + 1, [len(task)]))
             found = []
             for a, b in zip(edge[:-1], edge[1:]):
-                if b - a < 2 or len({len(x) for x in units[a:b]}) > 1:
+                if b - a < 2 or (sizes[a:b] != sizes[a]).any():
                     continue
-                unit = np.frombuffer(b"".join(units[a:b]), np.float64).reshape(b - a, -1)
+                unit = _unit(vectors[a:b])
                 links, root = np.zeros(b - a, np.int64), np.arange(b - a)
                 for one, other, first in _compare(unit, codes[a:b], side[a:b], int(bucket[a]), threshold):
                     np.add.at(links, one[first], copies[a:b][other[first]])
@@ -156,10 +170,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     links = materialize(meeting.repartition("task").sortWithinPartitions("task").mapInArrow(
         verify, "vec_id long, n long, near long"), "vector-links")
     groups = connected_components(links.select("vec_id", "near")).toDF("vec_id", "component_id")
-    linked = (classes.join(links.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
+    linked = (placed.select("vec_id", "copies", "mark", "second_mark")
+              .join(links.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
               .join(groups, "vec_id", "left")
-              .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+              .select("mark", "second_mark", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component_id", "vec_id").alias("component_id")))
-    result = vectors.join(linked, "embedding", "left").select(
+    result = vectors.select("vec_id", *marks).join(linked, ["mark", "second_mark"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
