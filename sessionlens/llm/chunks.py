@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 100_000
 
 _SPACE_THEN_WORD = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|$)")

@@ -65,7 +65,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         yield first, len(size)
 
 
-def texts_in_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def texts_in_slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Batches cut so that their ``text`` column stays within ``limit`` bytes, or is one longer text."""
     for batch in batches:
         for a, b in text_slices(batch.column("text"), limit):
