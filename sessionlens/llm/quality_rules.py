@@ -115,7 +115,7 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, level: floa
 
 
 def _grid(score: Column) -> Column:
-    return F.least(F.floor(score * STEPS), F.lit(STEPS - 1)).cast("int")
+    return F.greatest(F.least(F.floor(score * STEPS), F.lit(STEPS - 1)), F.lit(0)).cast("int")
 
 
 def certify_rules(scored: DataFrame, false_rejections: float = 0.05, level: float = 0.05) -> DataFrame:

@@ -179,6 +179,13 @@ def test_quality_counts_and_verdicts(spark, documents, texts):
     assert quality_rules.judge(documents.limit(0), labels).count() == 0
 
 
+def test_very_long_words_can_be_labelled(spark):
+    made_up = spark.createDataFrame([(i, " ".join(chr(0x4E00 + i + j) * (25 + 20 * i) for j in range(60)), "zh")
+                                     for i in range(3)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0)], "doc_id long, quality int")
+    assert [r.quality.kept for r in quality_rules.judge(made_up, labels).collect()] == [True] * 3
+
+
 def test_certified_cutoffs_keep_their_promise():
     assert quality_rules.binomial_tail(0, 100, 0.05) == pytest.approx(0.95 ** 100)
     assert quality_rules.binomial_tail(100, 100, 0.05) == pytest.approx(1)
