@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule scores documents and rejects those above a cutoff.  A cutoff may be used in a
-stratum only if an exact binomial test on its labelled good documents shows that the rule
-falsely rejects no more than its share of the allowed rate.  Cutoffs are tested from the most
-lenient on and testing ends at the first failure, so the grid needs no correction; the
-error level is divided by the number of rules and strata.
+Each rule scores documents in units of a limit that is unusual in any language, and a document
+is as bad as its worst score.  So a stratum needs a single cutoff for all rules.  It may be used
+only if an exact binomial test on the stratum's labelled good documents shows that no more than
+the allowed rate is falsely rejected.  Cutoffs are tested from the most lenient on and testing
+ends at the first failure, so the grid needs no correction; the error level is divided by the
+number of strata.  Scores depend on no label, or the test would not hold.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sessionlens.functions.joins import bounded_broadcast
 from sessionlens.llm.words import Words, mix, rolling_hash, text_slices
+from sessionlens.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?~^=+_{}[]\\@/"
@@ -77,17 +79,25 @@ def base_failed(counts: str) -> Column:
     return (words < 50) | (100 * F.col(f"{counts}.n_repeat_words") > 50 * words)
 
 
-def rule_scores(counts: str) -> dict[str, Column]:
-    """Scores from 0 to 1 by rule; the higher, the worse."""
+def rule_scores(counts: str, usual_length: str) -> dict[str, Column]:
+    """Scores from 0 by rule; the higher, the worse, and 1 is at the rule's limit.
+
+    Words are long or short compared with ``usual_length``, as languages differ in what
+    stands between spaces.
+    """
 
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(f"{counts}.{part}"), F.col(f"{counts}.{whole}")), F.lit(0.0))
 
-    length = share("word_chars", "n_words")
-    return {"symbols": share("n_symbols", "n_words"), "repeated_lines": share("n_dup_lines", "n_lines"),
-            "repeated_words": share("n_repeat_words", "n_words"), "long_words": length / 20,
-            "short_words": 1 - length / 20, "capitals": share("n_capitals", "word_chars"),
-            "marks": share("n_marks", "n_words")}
+    length, usual = share("word_chars", "n_words"), F.col(usual_length)
+
+    def excess(one: Column, other: Column) -> Column:
+        return F.greatest(F.coalesce(F.try_divide(one, other), F.lit(0.0)) - 1, F.lit(0.0))
+
+    return {"symbols": share("n_symbols", "n_words") / 0.1, "repeated_lines": share("n_dup_lines", "n_lines") / 0.3,
+            "repeated_words": share("n_repeat_words", "n_words") / 0.5, "long_words": excess(length, usual),
+            "short_words": excess(usual, length), "capitals": share("n_capitals", "word_chars") / 0.3,
+            "marks": share("n_marks", "n_words") / 0.1}
 
 
 def binomial_tail(rejected: int, good: int, rate: float) -> float:
@@ -115,33 +125,41 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, level: floa
 
 
 def _grid(score: Column) -> Column:
-    return F.greatest(F.least(F.floor(score * STEPS), F.lit(STEPS - 1)), F.lit(0)).cast("int")
+    """Grid step of a score; the limit of 1 is in the middle."""
+    return F.greatest(F.least(F.floor(score / (1 + score) * STEPS), F.lit(STEPS - 1)), F.lit(0)).cast("int")
 
 
-def certify_rules(scored: DataFrame, false_rejections: float = 0.05, level: float = 0.05) -> DataFrame:
-    """Cutoffs per stratum from labelled documents: (stratum, cutoffs: map of rule to grid step).
+def _stratum(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
-    ``scored`` has stratum, good (boolean) and the counts of :func:`quality_counts` as ``counts``.
-    With probability 1 - ``level`` every stratum loses at most ``false_rejections`` of its good
-    documents.  Strata with too few labels get no cutoffs.
+
+def certify_rules(counted: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.05,
+                  level: float = 0.05) -> DataFrame:
+    """The cutoff of every stratum: (stratum, usual_length, cutoff: grid step).
+
+    ``counted`` has doc_id, the stratum and the counts of :func:`quality_counts` as ``quality``;
+    ``labels`` is as in :func:`judge`.  With probability 1 - ``level`` every stratum loses at most
+    ``false_rejections`` of its good documents.  Strata with too few labels get
+    no cutoff that a score can reach: with four strata, each needs 86 good documents at least.
     """
-    rules = rule_scores("counts")
-    steps = F.explode(F.create_map(*[y for k, x in rules.items() for y in (F.lit(k), _grid(x))])).alias("rule", "step")
-    # One row per stratum, rule and grid step, whatever the number of documents.
-    counted = (scored.where(~base_failed("counts")).select("stratum", "good", steps)
-               .groupBy("stratum", "rule", "step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    tests = max(1, counted.select("stratum").distinct().count() * len(rules))
-    rate, corrected = false_rejections / len(rules), level / tests
+    passed = counted.where(~base_failed("quality")).select("doc_id", _stratum(stratum).alias("stratum"), "quality")
+    # All documents count, labelled or not, so the labels have no part in the scores.
+    usual = materialize(passed.groupBy("stratum").agg(
+        (F.sum("quality.word_chars") / F.sum("quality.n_words")).alias("usual_length")), "usual-lengths")
+    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    worst = F.greatest(*rule_scores("quality", "usual_length").values())
+    # One row per stratum and grid step, whatever the number of documents.
+    steps = materialize(passed.join(known, "doc_id").join(bounded_broadcast(usual, MAX_STRATA), "stratum")
+                        .groupBy("stratum", _grid(worst).alias("step"))
+                        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "label-steps")
+    corrected = level / max(1, steps.select("stratum").distinct().count())
 
     def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         good, bad = np.zeros(STEPS, np.int64), np.zeros(STEPS, np.int64)
         good[rows.step], bad[rows.step] = rows.good, rows.bad
-        cutoff = certified_cutoff(good, bad, rate, corrected)
-        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [cutoff]})
+        return pd.DataFrame({"stratum": [key[0]], "cutoff": [certified_cutoff(good, bad, false_rejections, corrected)]})
 
-    chosen = counted.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
-    return chosen.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    return usual.join(steps.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int"), "stratum", "left")
 
 
 def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -153,20 +171,16 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> Dat
     repeated rows are judged alike; without labels only the base rule rejects; an empty table
     gives no rows; an input column named quality is replaced.
     """
-    place = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
-    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    scored = (documents.select("doc_id", "text", place.alias("stratum")).join(known, "doc_id")
-              .select("stratum", "good", quality_counts("text").alias("counts")))
-    return apply_rules(documents.withColumn("quality", quality_counts("text")), certify_rules(scored), stratum)
+    counted = materialize(documents.withColumn("quality", quality_counts("text")), "quality-counts")
+    return apply_rules(counted, certify_rules(counted, labels, stratum), stratum)
 
 
 def apply_rules(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Judge documents that carry their counts as ``quality`` by the cutoffs of their stratum."""
-    place = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
-    joined = counted.withColumn("_stratum", place).join(
-        bounded_broadcast(cutoffs.toDF("_stratum", "_cutoffs"), MAX_STRATA), "_stratum", "left")
-    broken = F.filter(F.array(*[F.when(_grid(x) >= F.col("_cutoffs")[k], F.lit(k))
-                                for k, x in rule_scores("quality").items()]), lambda x: x.isNotNull())
+    """Judge documents that carry their counts as ``quality`` by the cutoff of their stratum."""
+    joined = counted.withColumn("_stratum", _stratum(stratum)).join(
+        bounded_broadcast(cutoffs.toDF("_stratum", "_usual", "_cutoff"), MAX_STRATA), "_stratum", "left")
+    broken = F.filter(F.array(*[F.when(_grid(x) >= F.col("_cutoff"), F.lit(k))
+                                for k, x in rule_scores("quality", "_usual").items()]), lambda x: x.isNotNull())
     verdict = F.struct(*[F.col(f"quality.{x}") for x in _COUNTS], base_failed("quality").alias("base_failed"),
                        broken.alias("broken"), (~base_failed("quality") & (F.size(broken) == 0)).alias("kept"))
-    return joined.withColumn("quality", verdict).drop("_stratum", "_cutoffs")
+    return joined.withColumn("quality", verdict).drop("_stratum", "_usual", "_cutoff")

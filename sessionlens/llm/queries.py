@@ -78,10 +78,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by quality rules certified on the labelled ones."""
     counted = materialize(_read(spark, data_dir, "documents").select(
         "doc_id", "lang", quality_counts("text").alias("quality")), "quality-counts")
-    labels = _read(spark, data_dir, "labels").where("quality is not null")
-    scored = counted.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id").select(
-        F.coalesce("lang", F.lit("")).alias("stratum"), "good", F.col("quality").alias("counts"))
-    return apply_rules(counted, certify_rules(scored)).select(
+    return apply_rules(counted, certify_rules(counted, _read(spark, data_dir, "labels"))).select(
         "doc_id", *[f"quality.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                              "base_failed", "kept", "broken")])
 

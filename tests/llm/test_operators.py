@@ -186,6 +186,16 @@ def test_very_long_words_can_be_labelled(spark):
     assert [r.quality.kept for r in quality_rules.judge(made_up, labels).collect()] == [True] * 3
 
 
+def test_ninety_good_labels_certify_a_cutoff(spark):
+    # Made-up documents of four languages, one with very long words; every eleventh one is full of symbols.
+    rows = [(1000 * k + i, made_up_text(1000 * k + i, 60).replace("a", "a" * (1 + 30 * (k == 3))) + " #" * (10 * (i % 11 == 0)),
+             lang) for k, lang in enumerate(("de", "en", None, "th")) for i in range(99)]
+    labels = spark.createDataFrame([(d, int(d % 1000 % 11 > 0)) for d, _, _ in rows], "doc_id long, quality int")
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert {r.doc_id for r in found if not r.quality.kept} == {d for d, _, _ in rows if d % 1000 % 11 == 0}
+    assert {tuple(r.quality.broken) for r in found} == {(), ("symbols",)}
+
+
 def test_certified_cutoffs_keep_their_promise():
     assert quality_rules.binomial_tail(0, 100, 0.05) == pytest.approx(0.95 ** 100)
     assert quality_rules.binomial_tail(100, 100, 0.05) == pytest.approx(1)
