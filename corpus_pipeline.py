@@ -32,10 +32,24 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    dropped = stored(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct(),
-                     "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the least id, null being the last.
+
+    Rows are told apart by a hash of all their columns, as ids may be null or repeated.  Of equal
+    rows one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = stored(groups.where("doc_id != component_id")
+                     .select(F.col("component_id").alias("_group"), F.explode(F.array("doc_id", "component_id")).alias("_row"))
+                     .distinct(), "near-duplicates", 2)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (rows.select("_row", "doc_id").join(members, "_row")
+             .groupBy("_group").agg(F.min(order)["_row"].alias("_row")))
+    dropped = stored(members.select("_row").join(first.select("_row"), "_row", "left_anti"), "dropped-rows")
+    repeated = stored(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    kept = rows.join(dropped, "_row", "left_anti")
+    return (kept.join(repeated, "_row", "left_anti")
+            .unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns))
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
