@@ -12,8 +12,8 @@ MAX_VALUES = 4_000_000
 
 
 def text_mark(text: Column) -> Column:
-    """A short hash that tells rows apart which share an id but not their text."""
-    return F.pmod(F.hash(text), F.lit(1 << 16)).cast("int")
+    """A 64-bit hash that tells rows apart which share an id, or have none, but not their text."""
+    return F.xxhash64(text)
 
 
 def stored(table: DataFrame, name: str, values: Column | int = 1) -> DataFrame:

@@ -127,7 +127,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                     names=["_doc", "_row", "first", "last", "anchor", "span"])
 
     spans = materialize(texts.mapInArrow(
-        find, "_doc long, _row int, first int, last int, anchor long, span long"), "spans")
+        find, "_doc long, _row long, first int, last int, anchor long, span long"), "spans")
     anchors = stored(spans.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
                      .where("n > 1").select("anchor", "differ"), "repeated-anchors")
     suspect = materialize(spans.join(anchors, "anchor").drop("anchor"), "suspect-spans")
@@ -157,7 +157,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                     names=["_doc", "_row", "first", "window"])
 
     windows = materialize(texts.join(listed, ["_doc", "_row"]).mapInArrow(
-        count, "_doc long, _row int, first int, window long"), "windows")
+        count, "_doc long, _row long, first int, window long"), "windows")
     repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     removed = (suspect.where("not differ").select(*place)
                .union(differing.join(again, "span").select(*place))

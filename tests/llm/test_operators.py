@@ -221,6 +221,16 @@ def test_shared_lines_stay_in_one_document(documents, texts):
     assert line_dedup.drop_shared_lines(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_many_rows_may_share_an_id(spark, doc_id):
+    # Made-up rows: the shared text comes first in every other one, and must go without the row's own.
+    shared, own = "these words stand in very many rows", [" ".join(f"own{i}word{j}" for j in range(8)) for i in range(3000)]
+    rows = [(doc_id, "\n".join((shared, x) if i % 2 else (x, shared))) for i, x in enumerate(own)]
+    table = spark.createDataFrame([*rows, *((i, shared) for i in (97, 98, 99))], "doc_id long, text string")
+    for found in (line_dedup.drop_shared_lines(table), window_dedup.remove_repeated_passages(table, size=5)):
+        assert sorted(r.text.strip() for r in found.collect() if "own" in r.text) == sorted(own)
+
+
 def test_url_rules_and_model(spark):
     rules = [("org/", "allow"), ("bad.org/es/", "block")]
     pages = spark.createDataFrame([(1, "http://WWW.bad.org/es/1?q"), (2, "https://a.org/x#y"), (3, "http://notorg/x"),
