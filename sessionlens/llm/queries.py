@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.llm.chat_format import format_conversations, formatted_text, loss_text, parsed_turns
+from sessionlens.llm.filter_audit import audit_orders, document_masks
 from sessionlens.llm.jaccard_join import near_duplicate_groups
 from sessionlens.llm.lexicon_bpe import encode_with_lexicon
 from sessionlens.llm.line_dedup import drop_shared_lines
@@ -14,6 +16,7 @@ from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import apply_rules, certify_rules, quality_counts
 from sessionlens.llm.token_records import read_token_records, write_token_records
 from sessionlens.llm.url_filter import judge_urls
+from sessionlens.llm.vector_clusters import cluster_vectors
 from sessionlens.llm.vector_dedup import near_duplicate_vectors
 from sessionlens.llm.web_archive import read_archives, write_archives
 from sessionlens.llm.window_dedup import remove_repeated_passages
@@ -102,3 +105,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL."""
     return judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select(
         "page_id", "url_check.*")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order of application, by language."""
+    masks = document_masks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    return audit_orders(masks, "ABCDE")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations; digest the turns and the loss text that are read back from the output."""
+    held = format_conversations(conversations).withColumn("formatted", formatted_text(F.col("segments")))
+    read = held.select("conv_id", parsed_turns(F.col("formatted")).alias("turns"), loss_text(F.col("segments")).alias("loss"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+    lines = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings."""
+    return cluster_vectors(_read(spark, data_dir, "embeddings"))
