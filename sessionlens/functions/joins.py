@@ -18,11 +18,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when few unsplittable files would keep most idle.
+    """Round-robin ``df`` over the cluster's cores when it has fewer splits than there are cores.
 
     A single unsplittable file (one gzip log, one Parquet row group) is read
-    by one task; heavy per-line work after it would then run on one core.
-    With splits for a quarter of the cores, moving every line costs more than it gains.
+    by one task, and other splits of the file may be empty; heavy per-line
+    work after it would then run on few cores.  Large inputs have more splits
+    than cores and stay as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 4 * df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -25,9 +25,12 @@ def epoch_seconds(ts: Column) -> Column:
 
 def from_epoch_seconds(epoch: Column) -> Column:
     """The wall clock ``epoch`` whole seconds after 1970-01-01 00:00:00; null outside years 1 to 9999."""
-    held = F.when(epoch.between(-62_135_596_800, 253_402_300_799), epoch)
-    days = F.floor(held / 86_400).cast("int")
-    return epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), F.pmod(held, F.lit(86_400)).cast("decimal(18,6)"))
+    return epoch_ntz() + F.expr("INTERVAL '1' SECOND") * F.when(has_wall_clock(epoch), epoch)
+
+
+def has_wall_clock(epoch: Column) -> Column:
+    """Whether ``epoch`` whole seconds after 1970-01-01 fall in years 1 to 9999; null stays null."""
+    return epoch.between(-62_135_596_800, 253_402_300_799)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -80,7 +80,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Accepted lines get ``user_id, ts, status, bytes, ip, user_agent, path,
     dialect, utc_offset, gateway, method, version``.  ``ts`` is the clock as
-    written (the offset is reported, not applied); an impossible calendar date
+    written (the offset is reported, not applied); an impossible date or time
     rejects the line with reason ``bad_date``.
 
     The fields are produced by a generator over the one matched record, so a
@@ -92,7 +92,8 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     p = F.col("_p")
     matched = F.coalesce(F.size(p) == len(_FIELDS) + 1, F.lit(False))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(_field(p, "mon")))
-    ts = F.when(matched, F.try_make_timestamp_ntz(
+    # A second of 60 would be carried into the next minute.
+    ts = F.when(matched & (_field(p, "ss") < "60"), F.try_make_timestamp_ntz(
         _field(p, "year").cast("int"), month.cast("int"), _field(p, "day").cast("int"),
         _field(p, "hh").cast("int"), _field(p, "mi").cast("int"), _field(p, "ss").cast("int")))
     status = F.when(matched, _field(p, "status").try_cast("int"))
@@ -167,7 +168,7 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     from sessionlens.functions.timecols import epoch_seconds
     return requests.select(
         "user_id",
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts_text"),
+        F.col("ts").cast("string").alias("ts_text"),
         epoch_seconds(F.col("ts")).alias("epoch_s"),
         "status", "bytes", "ip", "user_agent", "path",
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.joins import spread
 from sessionlens.operators import graph, interests
-from sessionlens.session import run_dir
+from sessionlens.session import run_dir, shared_dir
 from sessionlens.sources.audience import distinct_segment
 from sessionlens.sources.sinks import export_graph, stage_edges
 from sessionlens.sources.tables import read_table
@@ -88,9 +90,12 @@ def keyword_probe(spark: SparkSession, data_dir: str, word: str = DEFAULT_PROBE_
 
 
 def edge_staging(spark: SparkSession, data_dir: str, path: str | None = None, files: int = 8) -> DataFrame:
-    """The friendship pairs staged as a reusable two-column copy."""
-    path = path or f"{run_dir(spark, 'edge_staging')}/edges"
-    return stage_edges(friendships(spark, data_dir), path, files)
+    """The friendship pairs staged as a two-column copy, which later calls on the same input files reuse."""
+    edges = friendships(spark, data_dir)
+    if path is None:
+        source = hashlib.sha256("\n".join(sorted(edges.inputFiles())).encode()).hexdigest()
+        path = f"{shared_dir(spark)}/sessionlens/staged-edges/{source[:32]}-{files}"
+    return stage_edges(edges, path, files)
 
 
 def incident_edges(spark: SparkSession, data_dir: str, interest: str = DEFAULT_INTEREST) -> DataFrame:

@@ -37,11 +37,23 @@ def routed_lines(spark: SparkSession, data_dir: str, period: str | None = None)
     return logs.attach_carrier(disc, carriers.carrier_dimension(read_table(spark, data_dir, "carriers")))
 
 
-def request_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Archive pseudonymized requests per carrier and day; return the archive read back."""
+def accepted_per_day(parsed: DataFrame) -> dict:
+    """Accepted lines per carrier-day, also of days that have rejected lines only."""
+    counts = parsed.groupBy("carrier_id", "log_date").agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("n"))
+    return {(r["carrier_id"], r["log_date"]): r["n"] for r in counts.collect()}
+
+
+def request_sink(spark: SparkSession, data_dir: str, target: str | None = None,
+                 period: str | None = None) -> DataFrame:
+    """Archive a period's pseudonymized requests per carrier and day; return the archive read back.
+
+    Every carrier-day with input lines is replaced; one whose lines are all rejected is left empty.
+    """
     root = target or f"{run_dir(spark, 'request_sink')}/requests"
-    rq = privacy.pseudonymize_requests(parsing.parse_requests(routed_lines(spark, data_dir)))
-    sinks.write_request_archive(rq, root)
+    parsed = materialize(parsing.parse_log_lines(routed_lines(spark, data_dir, period)), "request-sink-parsed")
+    counts = accepted_per_day(parsed)
+    requests = privacy.pseudonymize_requests(parsed.where(F.col("reason").isNull()))
+    sinks.write_request_archive(requests, root, list(counts), counts)
     return sinks.read_request_archive(spark, root)
 
 
@@ -130,20 +142,26 @@ def carrier_day_summary(spark: SparkSession, data_dir: str, period: str | None =
 
 def replay_sessions(spark: SparkSession, data_dir: str, target: str | None = None,
                     timeout: int = DEFAULT_TIMEOUT_S) -> DataFrame:
-    """Rebuild sessions from archived requests where a country-day has them, else from raw logs."""
+    """Rebuild sessions from archived requests where a country-day has them, else from raw logs.
+
+    Every carrier-day with input is replaced; one without accepted requests is left empty.
+    """
     root = target or run_dir(spark, "replay_sessions")
     saved = archive.request_scan(read_table(spark, data_dir, "archive_lines")).withColumn(
         "iso", F.lower("iso"))
     raw = logs.discover_logs(spread(logs.log_scan(read_table(spark, data_dir, "access_lines"))))
     archived_days = saved.select("iso", "log_date").distinct()
     raw_only = raw.join(archived_days, ["iso", "log_date"], "left_anti")
-    fresh = privacy.pseudonymize_requests(parsing.parse_requests(raw_only))
+    parsed = materialize(parsing.parse_log_lines(raw_only), "replay-parsed")
+    fresh = privacy.pseudonymize_requests(parsed.where(F.col("reason").isNull()))
     cols = ["iso", "log_date", "user_id", "ts", "status", "bytes", "ip", "user_agent", "path"]
     reqs = saved.select(*cols).unionByName(fresh.select(*cols))
     dim = carriers.carrier_dimension(read_table(spark, data_dir, "carriers")).select("iso", "carrier_id")
-    reqs = reqs.join(bounded_broadcast(dim, max_rows=10_000), "iso", "inner")
-    sess = sessionize.build_sessions(reqs, SCOPE, timeout)
-    parts = sinks.write_sessions(sess, f"{root}/sessions")
+    dim = bounded_broadcast(dim, max_rows=10_000)
+    days = archived_days.union(parsed.select("iso", "log_date")).join(dim, "iso").select("carrier_id", "log_date")
+    parts = [tuple(x) for x in days.distinct().collect()]
+    sess = sessionize.build_sessions(reqs.join(dim, "iso", "inner"), SCOPE, timeout)
+    sinks.write_sessions(sess, f"{root}/sessions", parts)
     back = sinks.read_sessions(spark, f"{root}/sessions", sess.select(*SCOPE[:2], *SESSION_COLUMNS))
     return _only(back, spark, parts).select(*OUTPUT_SESSION_COLUMNS)
 
