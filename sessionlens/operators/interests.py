@@ -175,3 +175,26 @@ def keyword_probe(profiles: DataFrame, rules: DataFrame, word: str, interest: st
     nonempty = probes.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     head = top_k(probes.select("probe").distinct(), [F.asc("probe")], limit)
     return head.select("rank", "probe", nonempty.alias("nonempty"))
+
+
+def suggest_keywords(profiles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Tokens of interested users that no rule of the interest matches yet.
+
+    Returns (interest, token, interested_users, all_users, lift), counting distinct users.
+    ``lift`` compares the token's share among the users of the interest with that among all
+    users who have any token; above 1, interested users use it more.  Tokens are compared
+    exactly, and none is left out for being rare.
+    """
+    held = materialize(profiles.select("user_id", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
+                       .distinct(), "user-tokens")
+    matched = materialize(match_vocabulary(held.select("token").distinct(), rules).select("token", "interest").distinct(),
+                          "matched-tokens")
+    interested = materialize(held.join(matched, "token").select("user_id", "interest").distinct(), "interested-users")
+    per_interest = interested.groupBy("interest").agg(F.count("*").alias("_of_interest"))
+    everyone = held.agg(F.count_distinct("user_id")).scalar()
+    counted = (held.join(interested, "user_id").groupBy("interest", "token").agg(F.count("*").alias("interested_users"))
+               .join(matched, ["interest", "token"], "left_anti"))
+    all_users = held.groupBy("token").agg(F.count("*").alias("all_users"))
+    lift = (F.col("interested_users") / F.col("_of_interest")) / (F.col("all_users") / everyone)
+    return counted.join(all_users, "token").join(per_interest, "interest").select(
+        "interest", "token", "interested_users", "all_users", lift.alias("lift"))

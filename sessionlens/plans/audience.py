@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.joins import spread
-from sessionlens.operators import graph, interests
+from sessionlens.operators import communities, graph, interests
 from sessionlens.session import run_dir, shared_dir
 from sessionlens.sources.audience import distinct_segment
 from sessionlens.sources.sinks import export_graph, stage_edges
@@ -178,3 +178,13 @@ def interest_propagation(spark: SparkSession, data_dir: str, interest: str = DEF
     """Interest probabilities spread from the seeds over the friendships."""
     s = seeds(spark, data_dir, interest).checkpoint(eager=True)
     return graph.interest_propagation(friendships(spark, data_dir), s, iterations)
+
+
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set interested users apart and that no keyword rule covers."""
+    return interests.suggest_keywords(profiles(spark, data_dir), rules(spark, data_dir))
+
+
+def interest_communities(spark: SparkSession, data_dir: str, interest: str = DEFAULT_INTEREST) -> DataFrame:
+    """Interested users in circles connected by friendships among themselves."""
+    return communities.interest_communities(friendships(spark, data_dir), seeds(spark, data_dir, interest))

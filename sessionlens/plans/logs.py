@@ -9,7 +9,7 @@ from sessionlens.constants import REQUEST_COLUMNS
 from sessionlens.functions.agents import device_family as device_family_col
 from sessionlens.functions.joins import spread
 from sessionlens.functions.pages import page_of_path, page_of_path_local
-from sessionlens.operators import approx, filters, metrics, parsing, ranking
+from sessionlens.operators import approx, filters, metrics, parsing, ranking, retention
 from sessionlens.sources import archive, carriers, logs
 from sessionlens.sources.tables import read_table
 
@@ -205,3 +205,8 @@ def sort_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page categories with a notable share of each day's pageviews."""
     return approx.approx_top_pages(_with_page(spark, data_dir))
+
+
+def page_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error rate of each page category beside that of the week before."""
+    return retention.page_error_trend(requests(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.operators import approx, metrics, ranking
+from sessionlens.operators import approx, behaviour, concurrency, metrics, ranking, retention
 from sessionlens.sources import sessions as session_io
 from sessionlens.sources.sinks import replace_table
 from sessionlens.sources.tables import read_table
@@ -171,3 +171,18 @@ def session_dashboard(spark: SparkSession, data_dir: str, carrier_id: str | None
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in DASHBOARD_METRICS
     ])).alias("_m")).select("_m.metric", "_m.value")
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions open at once per carrier and day, and when."""
+    return concurrency.peak_concurrent_sessions(history(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each weekly cohort come back in later weeks, per carrier."""
+    return retention.weekly_retention(history(spark, data_dir))
+
+
+def behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Users grouped by the pages they use."""
+    return behaviour.behaviour_clusters(history(spark, data_dir), k)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.constants import (DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_COLUMNS,
                                    REQUEST_COLUMNS, SESSION_COLUMNS)
-from sessionlens.operators import filters, metrics, sessionize, stitching
+from sessionlens.operators import filters, flow, metrics, sessionize, stitching
 from sessionlens.plans.logs import requests, saved_requests
 from sessionlens.session import run_dir
 from sessionlens.sources import sessions as session_io
@@ -89,3 +89,8 @@ def stitch_sessions_by_start(spark: SparkSession, data_dir: str, gap: int = DEFA
 def stitch_sessions_by_end(spark: SparkSession, data_dir: str, gap: int = DEFAULT_STITCH_GAP_S) -> DataFrame:
     """Stored sessions stitched while they start before the first session's end plus the gap."""
     return stitching.stitch_sessions(history(spark, data_dir), gap, by="end").select(*STITCHED_COLUMNS)
+
+
+def page_flow(spark: SparkSession, data_dir: str, timeout: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Moves between page categories within the sessions of saved requests, with entries and exits."""
+    return flow.page_flow(saved_requests(spark, data_dir), ["user_id"], timeout)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.joins import bounded_broadcast
@@ -22,9 +22,13 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     day of few large files should be repartitioned by the caller before heavy
     per-line work; Parquet copies of the logs split freely.
     """
-    raw = spark.read.text(paths)
-    return log_scan(raw.select(F.col("_metadata.file_name").alias("file_name"),
-                               F.col("value").alias("line")))
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    return log_scan(raw.select(source_file_name().alias("file_name"), F.col("value").alias("line")))
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row comes from; Spark gives it with %-escapes."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def log_scan(lines: DataFrame) -> DataFrame:
