@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.components import connected_components
 from sessionlens.llm.small_tables import stored
-from sessionlens.llm.words import Words, rolling_hash, text_slices, whole_groups
+from sessionlens.llm.words import Words, bounded_batches, rolling_hash, text_slices, whole_groups
 from sessionlens.session import materialize
 
 #: Counters for finding very common shingles; and shingles that one task holds at once.
@@ -129,7 +129,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     rows with a null id take part, and such a group's id is its least known one.  An empty table
     gives no rows; other columns are ignored.  Sets are told apart by 64-bit hashes.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = bounded_batches(documents).select(F.col("doc_id").cast("long"), "text")
     level = documents.sparkSession.sparkContext.broadcast(_common_counters(documents, size))
 
     def first_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

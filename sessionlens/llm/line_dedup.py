@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.small_tables import stored, text_mark
+from sessionlens.llm.small_tables import others_apart, stored, text_mark
 from sessionlens.llm.words import SPACES
 from sessionlens.session import materialize
 
@@ -33,6 +33,10 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 3, min_chars: i
     A null text becomes empty; rows that share an id count as one document; rows with a null
     id count as one that is never the last; an empty table gives no rows.
     """
+    return others_apart(documents, ["doc_id", "text"], "lines", lambda x: _without_shared(x, min_documents, min_chars))
+
+
+def _without_shared(documents: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), text_mark(F.col("text")).alias("_row")]
     line = F.btrim("_line", F.lit(SPACES))
     # Lower-casing touches A-Z only where a line has nothing but ASCII; translate is slower.
@@ -52,10 +56,10 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 3, min_chars: i
                      "shared-lines", 2 + F.size("_dropped"))
     lines = lines_of(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
-    text = F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    # Inside the outer function the lines have a name, so the text is split once and not for every line.
+    left = F.transform(F.array(lines), lambda held: F.array_join(F.transform(kept, lambda i: F.get(held, i)), "\n"))
+    text = F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.get(left, F.lit(0)))
     counts = F.struct(F.size(lines).cast("long").alias("total"),
                       F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("dropped"))
-    columns = [x for x in documents.columns if x != "lines"]
-    return (documents.select(*columns, *row).join(dropped, ["_doc", "_row"], "left")
-            .select(*(text.alias(x) if x == "text" else F.col(x) for x in columns), counts.alias("lines")))
+    return (documents.select("*", *row).join(dropped, ["_doc", "_row"], "left")
+            .select("doc_id", text.alias("text"), "others", counts.alias("lines")))

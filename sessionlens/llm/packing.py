@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.chunks import text_encoder
-from sessionlens.llm.words import texts_in_slices
+from sessionlens.llm.words import bounded_batches, texts_in_slices
 from sessionlens.session import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
@@ -142,7 +142,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     names = [x.split()[0] for x in schema.split(", ")]
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     arrow = [kinds[x.split()[1]] for x in schema.split(", ")]
-    pieces = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema), "pieces")
+    pieces = materialize(bounded_batches(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema), "pieces")
 
     # A piece's number among all of its length: those of earlier partitions, then its own.
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sessionlens.functions.joins import bounded_broadcast
-from sessionlens.llm.words import Words, mix, rolling_hash, text_slices
+from sessionlens.llm.small_tables import others_apart
+from sessionlens.llm.words import Words, bounded_batches, mix, rolling_hash, text_slices
 from sessionlens.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -138,7 +139,7 @@ def certify_rules(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     """The cutoff of every stratum: (stratum, usual_length, cutoff: grid step).
 
     ``counted`` has doc_id, the stratum and the counts of :func:`quality_counts` as ``quality``;
-    ``labels`` is as in :func:`judge`.  With probability 1 - ``level`` every stratum loses at most
+    ``labels`` is as in :func:`judge`; a document is good if all of its labels say so.  With probability 1 - ``level`` every stratum loses at most
     ``false_rejections`` of its good documents.  Strata with too few labels get
     no cutoff that a score can reach: with four strata, each needs 86 good documents at least.
     """
@@ -146,11 +147,13 @@ def certify_rules(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     # All documents count, labelled or not, so the labels have no part in the scores.
     usual = materialize(passed.groupBy("stratum").agg(
         (F.sum("quality.word_chars") / F.sum("quality.n_words")).alias("usual_length")), "usual-lengths")
-    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    known = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     worst = F.greatest(*rule_scores("quality", "usual_length").values())
     # One row per stratum and grid step, whatever the number of documents.
-    steps = materialize(passed.join(known, "doc_id").join(bounded_broadcast(usual, MAX_STRATA), "stratum")
-                        .groupBy("stratum", _grid(worst).alias("step"))
+    # Repeated rows of a document are no further evidence, so each labelled doc_id counts once.
+    judged = (passed.join(known, "doc_id").join(bounded_broadcast(usual, MAX_STRATA), "stratum")
+              .groupBy("doc_id", "good").agg(F.max(F.struct("stratum", _grid(worst).alias("step"))).alias("x")))
+    steps = materialize(judged.select("good", "x.*").groupBy("stratum", "step")
                         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "label-steps")
     corrected = level / max(1, steps.select("stratum").distinct().count())
 
@@ -171,8 +174,11 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> Dat
     repeated rows are judged alike; without labels only the base rule rejects; an empty table
     gives no rows; an input column named quality is replaced.
     """
-    counted = materialize(documents.withColumn("quality", quality_counts("text")), "quality-counts")
-    return apply_rules(counted, certify_rules(counted, labels, stratum), stratum)
+    def checked(held: DataFrame) -> DataFrame:
+        counted = materialize(held.withColumn("quality", quality_counts("text")), "quality-counts")
+        return apply_rules(counted, certify_rules(counted, labels, stratum), stratum)
+
+    return others_apart(bounded_batches(documents), list(dict.fromkeys(("doc_id", "text", stratum))), "quality", checked)
 
 
 def apply_rules(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -20,7 +20,7 @@ from sessionlens.llm.vector_clusters import cluster_vectors
 from sessionlens.llm.vector_dedup import near_duplicate_vectors
 from sessionlens.llm.web_archive import read_archives, write_archives
 from sessionlens.llm.window_dedup import remove_repeated_passages
-from sessionlens.llm.words import SPACES
+from sessionlens.llm.words import SPACES, bounded_batches
 from sessionlens.session import materialize, run_dir
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -79,7 +79,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by quality rules certified on the labelled ones."""
-    counted = materialize(_read(spark, data_dir, "documents").select(
+    counted = materialize(bounded_batches(_read(spark, data_dir, "documents")).select(
         "doc_id", "lang", quality_counts("text").alias("quality")), "quality-counts")
     return apply_rules(counted, certify_rules(counted, _read(spark, data_dir, "labels"))).select(
         "doc_id", *[f"quality.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

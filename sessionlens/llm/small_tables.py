@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ from sessionlens.session import materialize
 MAX_VALUES = 4_000_000
 
 
+def others_apart(rows: DataFrame, used: Sequence[str], added: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``operator`` on the ``used`` columns of ``rows``, so that no other name can clash with its own.
+
+    The other columns travel along in one struct, ``others``, and come back as they were, followed by
+    the operator's column ``added``, which replaces an input column of that name.
+    """
+    others = [x for x in rows.columns if x not in used and x != added]
+    held = F.struct(*others) if others else F.lit(None).cast("int")
+    done = operator(rows.select(*used, held.alias("others")))
+    return done.select(*[F.col(x) if x in used else F.col("others").getField(x).alias(x) for x in rows.columns if x != added], added)
+
+
 def text_mark(text: Column) -> Column:
     """A 64-bit hash that tells rows apart which share an id, or have none, but not their text."""
     return F.xxhash64(text)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.blobs import new_file, open_file
 from sessionlens.llm.chunks import text_encoder
-from sessionlens.llm.words import texts_in_slices
+from sessionlens.llm.words import bounded_batches, texts_in_slices
 
 _WRITTEN = "part int, at long, doc_id long, file string, offset long, bytes long, n_tokens long, local_start long"
 _HEAD, _TAIL = 12, 4
@@ -82,7 +82,7 @@ def write_token_records(documents: DataFrame, tokenizer_file: str, folder: str,
     repeated ids are all kept, ordered by text; an empty table gives an empty index;
     other columns are ignored.  ``tokenizer_file`` must be readable on every executor.
     """
-    ordered = (documents.select(F.col("doc_id").cast("long"), "text")
+    ordered = (bounded_batches(documents).select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +124,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     Filter or reorder ``folder``/index to read a part or a shuffled order with
     :func:`read_frames`.  A frame whose lengths or checksums disagree raises an error.
     """
-    return read_frames(spark.read.parquet(f"{folder}/index").repartition("file")
-                       .sortWithinPartitions("file", "offset"))
+    index = spark.read.parquet(f"{folder}/index")
+    files = index.select("file").distinct().count()
+    return read_frames(index.repartition(max(1, files), "file").sortWithinPartitions("file", "offset"))
 
 
 def read_frames(index: DataFrame) -> DataFrame:

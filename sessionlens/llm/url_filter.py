@@ -14,6 +14,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.small_tables import others_apart
+from sessionlens.session import materialize
+
 FEATURES = 1 << 16
 GRAMS = (3, 4, 5)
 
@@ -52,10 +55,16 @@ def _grams(host: Column, path: Column) -> Column:
     return F.concat(*marked)
 
 
-def train_url_model(labelled: DataFrame):
-    """Fit the classifier to (url, blocked: boolean); None if the table lacks one of the two verdicts."""
+def train_url_model(labelled: DataFrame, max_labels: int = 100_000):
+    """Fit the classifier to (url, blocked: boolean); None if the table lacks one of the two verdicts.
+
+    Of more than ``max_labels`` rows, those with the least hashes are taken.
+    """
     host, path = url_parts(F.col("url"))
-    rows = labelled.where("url is not null and blocked is not null").select(
+    known = labelled.where("url is not null and blocked is not null")
+    chosen = materialize(known.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_labels), "url-labels")
+    # The few rows of a training table are one split, which would leave the fitting to one task.
+    rows = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism).select(
         _grams(host, path).alias("_grams"), F.col("blocked").cast("double").alias("label"))
     if rows.select("label").distinct().count() < 2:
         return None
@@ -74,6 +83,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
     path and is judged as such; repeated rows are judged alike; an empty table gives no rows;
     an input column named url_check is replaced.
     """
+    return others_apart(pages, ["url"], "url_check", lambda x: _judged(x, rules, labelled))
+
+
+def _judged(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame | None) -> DataFrame:
     host, path = url_parts(F.col("url"))
     rule = longest_rule(host, path, rules)
     if labelled is None:

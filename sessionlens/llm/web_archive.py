@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.blobs import new_file, open_file
+from sessionlens.llm.words import bounded_batches
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"
@@ -62,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, date: s
     originals = (headed.where(F.col("size") >= min_bytes).groupBy("digest")
                  .agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1").select("digest", "last"))
     original = F.when((F.col("size") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("last")), F.col("last"))
-    resolved = headed.join(originals, "digest", "left").select("page_id", "url", "payload", "size", "digest",
+    resolved = bounded_batches(headed).join(originals, "digest", "left").select("page_id", "url", "payload", "size", "digest",
                                                                original.alias("original"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,5 +132,6 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
         return pa.RecordBatch.from_arrays([pa.array(x, kinds[k]) for x, (_, k) in zip(zip(*rows), fields)],
                                           names=[x for x, _ in fields])
 
+    # The list of files is tiny, but each name in it is an archive to read.
     files = spark.read.parquet(f"{folder}/files").select("file")
-    return files.repartition("file").mapInArrow(read, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(read, schema)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from sessionlens.llm.small_tables import stored, text_mark
-from sessionlens.llm.words import Words, rolling_hash, text_slices
+from sessionlens.llm.small_tables import others_apart, stored, text_mark
+from sessionlens.llm.words import Words, bounded_batches, rolling_hash, text_slices
 from sessionlens.session import materialize
 
 ANCHOR_WORDS = 16
@@ -109,6 +109,10 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     A null text becomes empty; repeated rows repeat each other's windows; documents shorter than
     a window stay as they are; an empty table gives no rows.
     """
+    return others_apart(bounded_batches(documents), ["doc_id", "text"], "passages", lambda x: _without_repeats(x, size))
+
+
+def _without_repeats(documents: DataFrame, size: int) -> DataFrame:
     row = [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"),
            text_mark(F.col("text")).alias("_row")]
     texts = documents.select(*row, "text")
@@ -166,9 +170,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
                        .select("_doc", "_row", _merged(F.col("spans"), size).alias("_bounds")),
                        "repeated-passages", 2 + F.size("_bounds"))
-    columns = [x for x in documents.columns if x != "passages"]
-    joined = documents.select(*columns, *row).join(intervals, ["_doc", "_row"], "left")
+    joined = documents.select("*", *row).join(intervals, ["_doc", "_row"], "left")
     return (joined.withColumn("_cut", cut_intervals("text", "_bounds"))
-            .select(*(F.col("_cut.text").alias(x) if x == "text" else F.col(x) for x in columns),
+            .select("doc_id", F.col("_cut.text").alias("text"), "others",
                     F.struct("_cut.words", "_cut.removed", F.coalesce("_bounds", F.array().cast("array<int>"))
                              .alias("intervals")).alias("passages")))

@@ -11,8 +11,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 4 << 20
 SPACES = " \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -72,6 +74,19 @@ def texts_in_slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 19) ->
             yield batch.slice(a, b - a)
 
 
+def bounded_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python some megabytes at a time, however long their texts are.
+
+    It otherwise sends 10,000 rows at once, or as many as the session's limit in bytes allows.  The
+    lower limit is a setting of the session and stays in force, as plans read it when they run.
+    """
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    held = conf.get(name).removesuffix("b")
+    if not held.isdigit() or not 0 < int(held) <= BATCH_BYTES:
+        conf.set(name, f"{BATCH_BYTES}b")
+    return texts
+
+
 class Words:
     """The words of several texts: byte bounds, hashes, and where each text's words begin."""
 
