@@ -1,8 +1,8 @@
-"""Token ids of whole texts, put together from the ids of their space-separated chunks.
+"""Token ids of whole texts, put together from the ids of their words.
 
-Running text repeats its words, so a worker encodes each chunk once and keeps the
-ids.  Texts are cut only where the tokenizer itself always ends a token, so the ids
-are those of the whole text.
+Running text repeats its words, so a worker encodes each word once and keeps the ids.  Texts
+are cut by the tokenizer's own rule, so the ids are those of the whole text.  Texts with
+characters on which versions of that rule might disagree are encoded whole.
 """
 
 from __future__ import annotations
@@ -11,51 +11,62 @@ import functools
 import json
 import os
 import re
-from array import array
+import unicodedata
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 100_000
+KEPT_CHUNKS = 200_000
+JOINED_WORDS = 2048
 
-_SPACE_THEN_WORD = re.compile(r" (?=\S)")
-_ODD_SPACE = re.compile(r" (?:\s|$)")
+#: How byte-level tokenizers that use a pattern cut texts into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Anything but printable ASCII, tabs, line ends, and Latin, Greek and Cyrillic letters and signs.  A capital
+# sigma is left out too, as its lower-case form depends on the letters around it.
+_UNCOMMON = re.compile("[^\t\n\r -~¡-ɏ΄-\u03a2Τ-҂Ҋ-ԯ‐-‧‰-⁞€]")
 
-def split_words(text: str) -> list[str]:
-    """Chunks for tokenizers that drop white space."""
-    return text.replace("\n", " ").split(" ")
 
+def _common_letters(pattern: str) -> re.Pattern:
+    r"""A tokenizer's pattern for texts without uncommon characters, with \p{L} and \p{N} spelled out.
 
-def split_spaced(text: str) -> list[str]:
-    """Chunks for byte-level tokenizers, which join a space to the word after it.
-
-    All but the first chunk stand for themselves with a space in front; the first is
-    marked by a leading NUL character.
+    Python's own engine, which knows no such classes, takes less than half the time.
     """
-    parts = _SPACE_THEN_WORD.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-    parts[0] = "\0" + parts[0]
-    return parts
+    common = [x for x in map(chr, range(0x2100)) if not _UNCOMMON.match(x)]
+    for name, kind in ((r"\p{L}", "L"), (r"\p{N}", "N")):
+        held = "".join([re.escape(x) for x in common if unicodedata.category(x)[0] == kind])
+        pattern = pattern.replace(f"[{name}]", name)
+        inside = [part.replace(name, held) if i % 2 else part.replace(name, f"[{held}]")
+                  for i, part in enumerate(re.split(r"(\[\^[^\]]*\])", pattern))]
+        pattern = "".join(inside)
+    return re.compile(pattern)
 
 
-def _restore_space(chunk: str) -> str:
-    return chunk[1:] if chunk.startswith("\0") else " " + chunk
+def split_words(text: str) -> list[str]:
+    """Chunks for tokenizers that drop white space."""
+    return text.replace("\n", " ").split(" ")
 
 
 class ChunkCache:
-    """Remembers what ``encode`` returns for each chunk; emptied when it holds ``limit`` chunks."""
+    """Remembers what ``encode`` returns for each chunk.
+
+    When ``limit`` chunks are held, they become the older generation; of that, those needed
+    again move on and the others are forgotten with the next change.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = KEPT_CHUNKS):
-        self.encode, self.limit, self.kept = encode, limit, {}
+        self.encode, self.limit, self.kept, self.older = encode, limit, {}, {}
 
     def look_up(self, texts: list[list[str]]) -> list[list]:
         """What belongs to every chunk of several texts, whose unknown chunks are encoded together."""
-        missing = set().union(*texts).difference(self.kept)
+        needed = set().union(*texts)
+        missing = needed.difference(self.kept)
         if missing:
             if len(self.kept) + len(missing) > self.limit:
-                self.kept.clear()
-                missing = set().union(*texts)
-            missing = list(missing)
+                self.older, self.kept, missing = self.kept, {}, needed
+            self.kept.update({x: self.older[x] for x in missing if x in self.older})
+            missing = list(missing.difference(self.kept))
             self.kept.update(zip(missing, self.encode(missing)))
         return [list(map(self.kept.__getitem__, x)) for x in texts]
 
@@ -69,24 +80,56 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_limit = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        rule = json.dumps(json.loads(self.tokenizer.to_str())["pre_tokenizer"])
-        if '"behavior": "Removed"' in rule:
-            self.split, self.restore = split_words, None
-        elif '"type": "ByteLevel", "add_prefix_space": false' in rule and '"use_regex": true' in rule:
-            self.split, self.restore = split_spaced, _restore_space
-        else:
-            self.split, self.restore = (lambda text: [text]), None
+        spec = json.loads(self.tokenizer.to_str())
+        self.added = [x["content"] for x in spec["added_tokens"]]
+        names = {i: x for x, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        suffix = spec["model"].get("end_of_word_suffix")
+        steps = (spec["normalizer"] or {}).get("normalizers", [])
+        cut = spec["pre_tokenizer"] or {}
+        first = cut.get("pretokenizers", [cut])[0]
+        self.split = None
+        if suffix and first.get("invert") and [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"]:
+            pattern = _common_letters(first["pattern"]["Regex"])
+            self.split = lambda text: pattern.findall(unicodedata.normalize("NFC", text).lower())
+            # How many words end with a token.
+            self.weight = np.array([names.get(i, "").endswith(suffix) for i in range(self.id_limit)], np.int64)
+            self.weigh, self.glue = (lambda words: np.ones(len(words), np.int64)), " "
+        elif cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"] and not spec["normalizer"]:
+            self.split = _common_letters(BYTE_LEVEL_WORDS).findall
+            # Byte-level tokens have a character for each byte.
+            self.weight = np.array([len(names.get(i, "")) for i in range(self.id_limit)], np.int64)
+            self.weigh, self.glue = (lambda words: np.array([len(x.encode()) for x in words], np.int64)), ""
         self.cache = ChunkCache(self._encode)
 
-    def _encode(self, chunks: list[str]) -> Iterable[bytes]:
-        if self.restore:
-            chunks = list(map(self.restore, chunks))
-        for at in range(0, len(chunks), 4096):
-            for found in self.tokenizer.encode_batch_fast(chunks[at:at + 4096], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text by itself."""
+        return [np.array(x.ids, "<u4").tobytes() for at in range(0, len(texts), 4096)
+                for x in self.tokenizer.encode_batch_fast(texts[at:at + 4096], add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> Iterable[bytes]:
+        """The ids of each word; words that a space keeps apart are encoded in one go, which costs less."""
+        apart = [bool(self.glue) or (x[0] == " " and not x.isspace()) for x in words]
+        found = dict(zip(alone := [x for x, y in zip(words, apart) if not y], self._whole(alone)))
+        joined = [x for x, y in zip(words, apart) if y]
+        for at in range(0, len(joined), JOINED_WORDS):
+            part = joined[at:at + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            reached, ends = np.cumsum(self.weight[ids]), np.cumsum(self.weigh(part))
+            stop = np.searchsorted(reached, ends)
+            if len(ids) and reached[-1] == ends[-1] and (reached[stop] == ends).all():
+                data, bounds = ids.tobytes(), [0, *(4 * stop + 4).tolist()]
+                found.update((x, data[a:b]) for x, a, b in zip(part, bounds, bounds[1:]))
+            else:
+                found.update(zip(part, self._whole(part)))
+        return [found[x] for x in words]
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        return [b"".join(x) for x in self.cache.look_up([self.split(x) if x else [] for x in texts])]
+        """The ids of each text; a null one has none."""
+        texts = [x or "" for x in texts]
+        common = [self.split is not None and not _UNCOMMON.search(x) and not any(a in x for a in self.added) for x in texts]
+        found = iter(self.cache.look_up([self.split(x) for x, y in zip(texts, common) if y]))
+        whole = iter(self._whole([x for x, y in zip(texts, common) if not y]))
+        return [b"".join(next(found)) if y else next(whole) for y in common]
 
 
 @functools.lru_cache(maxsize=2)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm.blobs import new_file
 from sessionlens.llm.chunks import ChunkCache, split_words
-from sessionlens.llm.words import texts_in_slices
+from sessionlens.llm.words import bounded_batches, texts_in_slices
 from sessionlens.session import run_dir
 
 #: A word is frequent if it makes up at least this share of all words, so there are at most 50,000.
@@ -235,26 +235,24 @@ class LexiconEncoder:
         self.rules, self.lexicon = WordPieceRules(tokenizer_file), Lexicon(lexicon_file)
         self.cache = ChunkCache(self._encode)
 
-    def _encode(self, chunks: list[str]) -> Iterator[tuple[bytes, str]]:
-        names = self.rules.names
-        for at in range(0, len(chunks), 20_000):
-            segments = [self.rules.segments(x) for x in chunks[at:at + 20_000]]
-            words = list({w for x in segments for w in x})
-            raw = [x.encode() for x in words]
-            number = self.lexicon.numbers(raw)
-            known = {w: self.lexicon.ids[self.lexicon.starts[n]:self.lexicon.starts[n + 1]]
-                     for w, n in zip(words, number) if n >= 0}
-            rest = [i for i, n in enumerate(number) if n < 0]
-            known |= zip([words[i] for i in rest], self.rules.merge([raw[i] for i in rest]))
-            known |= {w: np.array([i], np.int32) for w, i in self.rules.special.items() if w in known}
-            known = {w: (x.astype("<u4").tobytes(), " ".join([names[i] for i in x.tolist()])) for w, x in known.items()}
-            for x in segments:
-                found = [known[w] for w in x]
-                yield b"".join([a for a, _ in found]), " ".join([b for _, b in found])
+    def _encode(self, words: list[str]) -> Iterator[tuple[bytes, str]]:
+        """Ids and token names of words and special tokens."""
+        names, special = self.rules.names, self.rules.special
+        for at in range(0, len(words), 20_000):
+            part = words[at:at + 20_000]
+            raw = [x.encode() for x in part]
+            ids = [self.lexicon.ids[self.lexicon.starts[n]:self.lexicon.starts[n + 1]] if n >= 0 else None
+                   for n in self.lexicon.numbers(raw)]
+            rest = [i for i, x in enumerate(ids) if x is None]
+            for i, merged in zip(rest, self.rules.merge([raw[i] for i in rest])):
+                ids[i] = merged
+            for word, found in zip(part, ids):
+                found = np.array([special[word]]) if word in special else found
+                yield found.astype("<u4").tobytes(), " ".join([names[i] for i in found.tolist()])
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
-        for found in self.cache.look_up([split_words(x) if x else [] for x in texts]):
-            yield b"".join([a for a, _ in found]), " ".join([b for _, b in found if b])
+        for found in self.cache.look_up([self.rules.segments(x) if x else [] for x in texts]):
+            yield b"".join([a for a, _ in found]), " ".join([b for _, b in found])
 
 
 @functools.lru_cache(maxsize=2)
@@ -302,7 +300,7 @@ def encode_with_lexicon(documents: DataFrame, tokenizer_file: str, share: float
     an empty string; repeated rows are all kept; an empty table gives no rows; other
     columns are ignored.
     """
-    rules = WordPieceRules(tokenizer_file)
+    rules, documents = WordPieceRules(tokenizer_file), bounded_batches(documents)
     words = [x.word for x in frequent_words(documents, tokenizer_file, share).collect()]
     raw = [x.encode() for x in words]
     with new_file(run_dir(documents.sparkSession, "lexicon"), ".lexicon") as (path, out):
