@@ -7,6 +7,7 @@ the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,24 @@ from sessionlens.llm.window_dedup import remove_repeated_passages
 from sessionlens.session import materialize
 
 
+def _own_columns(docs: DataFrame, added: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` makes of ``docs``, with only their own columns, even if one is named like that which it adds."""
+    spare = added
+    while spare in docs.columns:
+        spare += "_"
+    done = operator(docs.withColumnRenamed(added, spare))
+    return done.select(*[F.col(spare).alias(x) if x == added else x for x in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the certified quality rules reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return judge(docs, labels).where("quality.kept").select(docs.columns)
+    return _own_columns(docs, "quality", lambda x: judge(x, labels).where("quality.kept"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep lines that three or more documents share in one of them only."""
-    return drop_shared_lines(docs).select(docs.columns)
+    return _own_columns(docs, "lines", drop_shared_lines)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,24 +47,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by a hash of all their columns, as ids may be null or repeated.  Of equal
     rows one stays.
     """
-    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rows = docs.select(F.xxhash64(*docs.columns).alias("row"), F.struct(*docs.columns).alias("held"))
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "held.text"))
     members = stored(groups.where("doc_id != component_id")
-                     .select(F.col("component_id").alias("_group"), F.explode(F.array("doc_id", "component_id")).alias("_row"))
+                     .select(F.col("component_id").alias("group"), F.explode(F.array("doc_id", "component_id")).alias("row"))
                      .distinct(), "near-duplicates", 2)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = (rows.select("_row", "doc_id").join(members, "_row")
-             .groupBy("_group").agg(F.min(order)["_row"].alias("_row")))
-    dropped = stored(members.select("_row").join(first.select("_row"), "_row", "left_anti"), "dropped-rows")
-    repeated = stored(rows.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
-    kept = rows.join(dropped, "_row", "left_anti")
-    return (kept.join(repeated, "_row", "left_anti")
-            .unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (rows.select("row", "held.doc_id").join(members, "row")
+             .groupBy("group").agg(F.min(order)["row"].alias("row")))
+    dropped = stored(members.select("row").join(first.select("row"), "row", "left_anti"), "dropped-rows")
+    repeated = stored(rows.groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
+    kept = rows.join(dropped, "row", "left_anti")
+    return (kept.join(repeated, "row", "left_anti")
+            .unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select("held.*"))
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages of 35 words or more that occur again anywhere; documents left empty go."""
-    return remove_repeated_passages(docs).select(docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return _own_columns(docs, "passages", remove_repeated_passages).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
