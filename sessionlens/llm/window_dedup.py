@@ -170,8 +170,10 @@ def _without_repeats(documents: DataFrame, size: int) -> DataFrame:
                        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
                        .select("_doc", "_row", _merged(F.col("spans"), size).alias("_bounds")),
                        "repeated-passages", 2 + F.size("_bounds"))
+    # Else a filter on the result would be moved below it and cut every text a second time.
+    cut = cut_intervals.asNondeterministic()
     joined = documents.select("*", *row).join(intervals, ["_doc", "_row"], "left")
-    return (joined.withColumn("_cut", cut_intervals("text", "_bounds"))
+    return (joined.withColumn("_cut", cut("text", "_bounds"))
             .select("doc_id", F.col("_cut.text").alias("text"), "others",
                     F.struct("_cut.words", "_cut.removed", F.coalesce("_bounds", F.array().cast("array<int>"))
                              .alias("intervals")).alias("passages")))
