@@ -26,7 +26,7 @@ def requests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
 
 
 def saved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.request_scan(read_table(spark, data_dir, "archive_lines"))
+    return archive.request_scan(spread(read_table(spark, data_dir, "archive_lines")))
 
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
