@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.joins import spread
-from sessionlens.operators import communities, graph, interests
+from sessionlens.operators import ambassadors, communities, graph, interests, suggestions
 from sessionlens.session import run_dir, shared_dir
-from sessionlens.sources.audience import distinct_segment
+from sessionlens.sources.audience import distinct_segment, read_descriptions, read_friendships
 from sessionlens.sources.sinks import export_graph, stage_edges
 from sessionlens.sources.tables import read_table
 
@@ -188,3 +188,17 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_communities(spark: SparkSession, data_dir: str, interest: str = DEFAULT_INTEREST) -> DataFrame:
     """Interested users in circles connected by friendships among themselves."""
     return communities.interest_communities(friendships(spark, data_dir), seeds(spark, data_dir, interest))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The people each user shares the most friends with, without being friends yet."""
+    return suggestions.suggest_friends(friendships(spark, data_dir), k)
+
+
+def campaign_ambassadors(spark: SparkSession, descriptions: str, friendship_pairs: str, keyword_rules: DataFrame,
+                         interest: str = DEFAULT_INTEREST, k: int = 10) -> DataFrame:
+    """The few interested users who together reach the most people; reads two folders of text files."""
+    texts = spread(read_descriptions(spark, descriptions))
+    interested = interests.interest_users(texts, keyword_rules, [interest])
+    return ambassadors.choose_ambassadors(read_friendships(spark, friendship_pairs),
+                                          interested.select(F.col("user_id").alias("id")), k)

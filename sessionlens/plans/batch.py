@@ -9,6 +9,7 @@ from sessionlens.constants import DEFAULT_STITCH_GAP_S, DEFAULT_TIMEOUT_S, PAGE_
 from sessionlens.functions.joins import bounded_broadcast, spread
 from sessionlens.functions.pages import page_of_path
 from sessionlens.operators import filters, parsing, privacy, sessionize, stitching
+from sessionlens.operators.traffic import hourly_traffic
 from sessionlens.plans.privacy import seed_dictionary
 from sessionlens.session import materialize, run_dir
 from sessionlens.sources import archive, carriers, logs, sinks
@@ -166,6 +167,31 @@ def replay_sessions(spark: SparkSession, data_dir: str, target: str | None = Non
     return _only(back, spark, parts).select(*OUTPUT_SESSION_COLUMNS)
 
 
+def rebuild_period(spark: SparkSession, archive_root: str, sessions_root: str, period: str | None = None,
+                   timeout: int = 1200) -> DataFrame:
+    """Cut a period's sessions anew from archived requests, with another idle timeout; return the whole store.
+
+    ``period`` is a day or a month (default: the latest archived day with requests).  Only its
+    archive is read, and of the store only carrier-days with archived requests are replaced.  A
+    second run, also after a stop midway, leaves the same rows.
+    """
+    archived = sinks.read_request_archive(spark, archive_root)
+    if period is None:
+        days = sorted({day for _, day in sinks.stored_partitions(spark, archive_root, "text")}, reverse=True)
+        period = next((day.replace("-", "") for day in days if not archived.where(F.col("log_date") == day).isEmpty()), None)
+    stored = sinks.read_sessions(spark, sessions_root)
+    if period is not None:
+        requests = sinks.archive_as_requests(archived.where(session_io.date_filter("log_date", period)))
+        sinks.write_sessions(sessionize.build_sessions(requests, SCOPE, timeout), sessions_root)
+        stored = sinks.read_sessions(spark, sessions_root, stored)
+    return stored.select(*OUTPUT_SESSION_COLUMNS)
+
+
+def hourly_traffic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's requests per hour beside what is usual at that hour."""
+    return hourly_traffic(parsing.parse_requests(routed_lines(spark, data_dir)))
+
+
 CAMPAIGN_REPORT_COLUMNS = ("user_id", "session_start", "duration_s", "bytes", "ip", "pageviews", "variety",
                            "landing_page", "device", "user_agent")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.operators import approx, behaviour, concurrency, metrics, ranking, retention
+from sessionlens.operators import approx, behaviour, concurrency, forecast, metrics, ranking, retention
 from sessionlens.sources import sessions as session_io
 from sessionlens.sources.sinks import replace_table
 from sessionlens.sources.tables import read_table
@@ -186,3 +186,8 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Users grouped by the pages they use."""
     return behaviour.behaviour_clusters(history(spark, data_dir), k)
+
+
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's chance of coming back within the next seven days."""
+    return forecast.return_forecast(history(spark, data_dir))
