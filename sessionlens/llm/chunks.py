@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 200_000
+KEPT_CHUNKS = 400_000
 JOINED_WORDS = 2048
 
 #: How byte-level tokenizers that use a pattern cut texts into words.
