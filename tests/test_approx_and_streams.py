@@ -100,3 +100,15 @@ def test_streaming_hourly_pageviews_equal_batch_counts(spark, sf_small, scratch)
     rows = logs._with_page(spark, sf_small).where(F.col("page").isNotNull()).select(
         F.to_date("ts").alias("date"), F.hour("ts").alias("hour")).collect()
     assert {(r[0], r[1]): r[2] for r in got.collect()} == Counter((r[0], r[1]) for r in rows)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_of_several_files(spark, scratch, files):
+    # The log lines are made up for the test.
+    line = '10.0.0.1 - - [05/Mar/2025:0{}:00:00 +0000] "GET /home HTTP/1.1" 200 7 "-" "agent" 30000000001'
+    lines = spark.createDataFrame([("pe-a.access.log-20250305", line.format(i % 3)) for i in range(7)], "file_name string, line string")
+    lines.repartition(files).write.parquet(f"{scratch}/access_lines.parquet")
+    counts = streams.streaming_pageviews_by_hour(spark, scratch, f"{scratch}/hours").collect()
+    assert sorted((r["hour"], r["pageviews"]) for r in counts) == [(0, 3), (1, 2), (2, 2)]
+    sessions_found = streams.streaming_sessions(spark, scratch, f"{scratch}/stream").collect()
+    assert sorted(r["pageviews"] for r in sessions_found) == [2, 2, 3]
