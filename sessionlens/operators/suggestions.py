@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.operators.ranking import numbered_sort, top_k_per_group
 from sessionlens.session import materialize
 
+#: Friendships per block of users: 32 MB of numbers.
+BLOCK_FRIENDSHIPS = 8_000_000
+
 
 def friend_pairs(friendships: DataFrame) -> DataFrame:
     """(user_id, friend): every friendship once in each direction, without self-loops."""
@@ -14,60 +22,93 @@ def friend_pairs(friendships: DataFrame) -> DataFrame:
     return both.where(F.col("user_id") != F.col("friend")).distinct()
 
 
-def suggest_friends(friendships: DataFrame, k: int = 10, hub_friends: int = 500) -> DataFrame:
+def _most_shared(k: int, blocks: int, sort_up_to: int):
+    """For a block of users and a block of candidates: each user's best ``k`` candidates of the block."""
+
+    def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of all lists, and where each list starts (and the last one ends)."""
+        lengths = np.asarray(lists.combine_chunks().value_lengths())
+        return np.asarray(lists.combine_chunks().flatten()), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+    def count(users: pa.Table, between: pa.Table) -> pa.Table:
+        found = []
+        if users.num_rows and between.num_rows:
+            block = between["candidates"][0].as_py()
+            order = np.argsort(np.asarray(between["friend"]))
+            between = between.take(order)
+            known = np.asarray(between["friend"])
+            ends, places = flat(between["members"])
+            ends = ends // blocks  # numbers within the block; all leave the same remainder
+            shared = np.zeros(int(ends.max()) + 1, np.int32)
+            friends, starts = flat(users["friends"])
+            row = np.minimum(np.searchsorted(known, friends), len(known) - 1)
+            has = known[row] == friends
+            for i, user in enumerate(np.asarray(users["user"])):
+                own = friends[starts[i]:starts[i + 1]]
+                lists = [ends[places[r]:places[r + 1]] for r in row[starts[i]:starts[i + 1]][has[starts[i]:starts[i + 1]]]]
+                if not lists:
+                    continue
+                paths = np.concatenate(lists)
+                passed = np.append(own, user)
+                passed = passed[passed % blocks == block] // blocks
+                if len(paths) <= sort_up_to:
+                    paths, n = np.unique(paths, return_counts=True)
+                    n[np.isin(paths, passed)] = 0
+                else:
+                    for one in lists:  # holds nobody twice
+                        shared[one] += 1
+                    shared[passed[passed < len(shared)]] = 0
+                    n = shared[paths]
+                    shared[paths] = 0
+                left, most = k, int(n.max())
+                while left and most:
+                    best = paths[n == most]
+                    best = np.unique(best) if most > 1 or len(best) <= left else np.sort(np.partition(best, left - 1)[:left])
+                    best = best[:left]
+                    found.append((user, best * blocks + block, most))
+                    left -= len(best)
+                    most = int(n.max(initial=0, where=n < most))
+        user, suggested, common = zip(*found) if found else ([], [np.empty(0, np.int32)], [])
+        sizes = [len(x) for x in suggested[:len(user)]]
+        columns = np.repeat(np.array(user, np.int32), sizes), np.concatenate(suggested), np.repeat(np.array(common, np.int32), sizes)
+        return pa.table([pa.array(x, pa.int32()) for x in columns], ["user", "suggested", "common"])
+
+    return count
+
+
+def suggest_friends(friendships: DataFrame, k: int = 10, sort_up_to: int = 500) -> DataFrame:
     """The ``k`` people whom each user is not friends with but shares the most friends with.
 
     Returns (user_id, position, suggested_id, common_friends); among equals the smaller id comes
     first.  Repeated pairs, reversed pairs and self-loops change nothing.
 
-    Common friends are counted along the paths over a friend, except where that friend is a hub, one
-    with more than ``hub_friends`` friends: its friends are all candidates of each other, and their
-    pairs grow with the square of its friends.  Instead, users with the same hubs form a group, and
-    how many hubs two users share is looked up by their groups.  People who share nothing but hubs
-    with a user come from one short list per group, best first.  A user with n friends needs no more
-    than its first k + n + 1 entries, as only friends and the user can be passed over.  Hubs
-    themselves, which are few, follow every path.
+    Everyone with a common friend is a candidate, so the paths over a friend grow with the square of
+    that friend's friends.  They are counted where they arise and never stored or shuffled: users are
+    numbered in the order of their ids and dealt into blocks, and each pair of a block of users and
+    a block of candidates meets in one task with its friendships, as lists of numbers.  Only the best
+    ``k`` candidates per user and block leave the task.  A user's paths are counted by sorting up to
+    ``sort_up_to`` of them, and in an array over the candidates beyond that.
     """
     friends = materialize(friend_pairs(friendships), "friends")
-    degrees = friends.groupBy("user_id").agg(F.count("*").alias("n"))
-    hubs = materialize(degrees.where(F.col("n") > hub_friends).select(F.col("user_id").alias("hub")), "hubs")
-    is_hub, has_hub = F.col("user_id") == F.col("hub"), F.col("friend") == F.col("hub")
-
-    def paths(starts: DataFrame, ends: DataFrame) -> DataFrame:
-        """(user_id, suggested_id) per friend between the two; both tables have that friend as user_id."""
-        a = starts.select(F.col("user_id").alias("between"), F.col("friend").alias("user_id"))
-        b = ends.select(F.col("user_id").alias("between"), F.col("friend").alias("suggested_id"))
-        return a.join(b, "between").where(F.col("user_id") != F.col("suggested_id")).select("user_id", "suggested_id")
-
-    of_others, of_hubs = friends.join(hubs, is_hub, "left_anti"), friends.join(hubs, is_hub, "left_semi")
-    followed = paths(of_others, of_others).union(paths(of_hubs.join(hubs, has_hub, "left_semi"), of_hubs))
-
-    hubs_of = friends.join(hubs, has_hub, "left_semi").groupBy("user_id").agg(F.sort_array(F.collect_list("friend")).alias("hubs"))
-    hubs_of = materialize(hubs_of, "hubs-of-users")
-    groups = materialize(hubs_of.groupBy("hubs").agg(F.min("user_id").alias("group")), "hub-groups")
-    members = materialize(hubs_of.join(groups, "hubs").select("user_id", "group"), "group-members")
-    has = groups.select("group", F.explode("hubs").alias("hub"))
-    shared = materialize(has.join(has.withColumnRenamed("group", "other"), "hub").groupBy("group", "other").agg(
-        F.count("*").alias("shared")), "shared-hubs")
-
-    longest = k + hub_friends + 1
-    in_group = F.row_number().over(Window.partitionBy("group").orderBy("user_id"))
-    first = members.withColumn("place", in_group).where(F.col("place") <= longest).select(
-        F.col("group").alias("other"), "user_id")
-    best = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("shared"), "user_id"))
-    lists = shared.join(first, "other").withColumn("place", best).where(F.col("place") <= longest).groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("place", "user_id"))).alias("best"))
-    grouped = members.join(hubs, is_hub, "left_anti")
-    listed = grouped.join(degrees, "user_id").join(lists, "group").select(
-        "user_id", F.explode(F.slice("best", F.lit(1), (F.col("n") + k + 1).cast("int"))["user_id"]).alias("suggested_id"))
-
-    rows = (followed.select("*", F.lit(1).alias("common"), F.lit(0).alias("known"))
-            .union(listed.select("*", F.lit(0), F.lit(0))).union(friends.select("*", F.lit(0), F.lit(1))))
-    found = rows.groupBy("user_id", "suggested_id").agg(F.sum("common").alias("common"), F.max("known").alias("known")).where(
-        (F.col("known") == 0) & (F.col("user_id") != F.col("suggested_id")))
-    others = members.select(F.col("user_id").alias("suggested_id"), F.col("group").alias("other"))
-    counted = (found.join(grouped, "user_id", "left").join(others, "suggested_id", "left").join(shared, ["group", "other"], "left")
-               .select("user_id", "suggested_id", (F.col("common") + F.coalesce("shared", F.lit(0))).alias("common_friends")))
-    order = Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "suggested_id")
-    return counted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+    ids = numbered_sort(friends.select("user_id").distinct(), [F.col("user_id")], "seq")
+    ids = materialize(ids.select("user_id", (F.col("seq") - 1).cast("int").alias("user")), "numbered-users")
+    pairs = friends.join(ids, "user_id").select("user", F.col("friend").alias("user_id")).join(
+        ids.withColumnRenamed("user", "friend"), "user_id").select("user", "friend")
+    lists = materialize(pairs.groupBy("user").agg(F.collect_list("friend").alias("friends")), "friend-lists")
+
+    size = lists.agg(F.sum(F.size("friends"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / BLOCK_FRIENDSHIPS))
+    # More blocks of users than of candidates keep all cores busy.
+    user_blocks = max(blocks, min(2 * friendships.sparkSession.sparkContext.defaultParallelism, math.ceil(size / 50_000)))
+    users = lists.select("*", (F.col("user") % user_blocks).alias("of_users"),
+                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("candidates"))
+    members = (lists.select(F.col("user").alias("friend"), F.explode("friends").alias("member"))
+               .groupBy("friend", (F.col("member") % blocks).alias("candidates")).agg(F.collect_list("member").alias("members"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("of_users")))
+    keys = ["of_users", "candidates"]
+    best = users.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
+        _most_shared(k, blocks, sort_up_to), "user int, suggested int, common int")
+    best = top_k_per_group(best, ["user"], [F.desc("common"), F.col("suggested")], k, "position")
+    return best.join(ids, "user").select("user_id", "position", "suggested", F.col("common").cast("bigint").alias("common_friends")).join(
+        ids.select(F.col("user").alias("suggested"), F.col("user_id").alias("suggested_id")), "suggested").select(
         "user_id", "position", "suggested_id", "common_friends")

@@ -1,10 +1,12 @@
 """Friend suggestions and campaign ambassadors, against plain Python versions."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from sessionlens.operators import suggestions
 from sessionlens.operators.ambassadors import choose_ambassadors
 from sessionlens.operators.suggestions import suggest_friends
 
@@ -46,6 +48,30 @@ def test_suggestions_equal_counting_with_and_without_hubs(spark, hub_friends):
     assert sorted(map(tuple, found)) == plain_suggestions(pairs, 4)
 
 
+@pytest.mark.parametrize("sort_up_to", [0, 500])
+def test_suggestions_equal_counting_in_several_blocks(spark, monkeypatch, sort_up_to):
+    monkeypatch.setattr(suggestions, "BLOCK_FRIENDSHIPS", 100)
+    pick = random.Random(8)
+    users = [f"u{i}" for i in range(70)]
+    pairs = [(pick.choice(users), pick.choice(users[:30])) for _ in range(200)]
+    found = suggest_friends(edges(spark, pairs), 5, sort_up_to).collect()
+    assert sorted(map(tuple, found)) == plain_suggestions(pairs, 5)
+
+
+def test_popular_friends_take_little_room(spark):
+    # 2,000 users with different halves of twelve popular friends: 2 million pairs of users, which need not be stored.
+    pick = random.Random(3)
+    pairs = [(f"u{i:04}", f"star{j:02}") for i in range(2000) for j in pick.sample(range(12), 6)]
+
+    def stored():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, x)) for at, _, names in os.walk(root) for x in names)
+
+    before = stored()
+    assert suggest_friends(edges(spark, pairs), 2).count() == 2 * 2012
+    assert stored() - before < 1_000_000
+
+
 def test_ambassadors_equal_choosing_greedily(spark):
     pick = random.Random(5)
     users = [f"u{i}" for i in range(50)]
