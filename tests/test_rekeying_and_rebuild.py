@@ -64,3 +64,12 @@ def test_rebuilding_replaces_only_the_period(spark, sf_small, scratch):
 
     assert sum(rebuilt.values()) > sum(before.values()) and totals(rebuilt) == totals(before)
     assert rows(batch.rebuild_period(spark, archive, store, timeout=60)) == rebuilt
+
+
+def test_a_day_archived_from_stored_lines_reads_only_that_day(spark, sf_small, scratch):
+    by_day = batch.lines_by_day(spark, sf_small)
+    day = by_day.agg({"log_date": "max"}).first()[0]
+    files = by_day.where(by_day.log_date == day).select("_metadata.file_path").distinct().collect()
+    assert files and all(f"log_date={day}" in x[0] for x in files)
+    one = batch.request_sink(spark, sf_small, f"{scratch}/a", f"{day:%Y%m%d}", by_day)
+    assert rows(one) == rows(batch.request_sink(spark, sf_small, f"{scratch}/b", f"{day:%Y%m%d}")) != []
