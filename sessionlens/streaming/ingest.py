@@ -44,7 +44,8 @@ def ingest_log_files(spark: SparkSession, folder: str, carriers: DataFrame, root
     lines = (spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", file_name_glob(wanted, period))
              # Files count as new however old they are.
              .option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_per_batch).load(folder)
-             .select(source_file_name().alias("file_name"), F.col("value").alias("line"))
+             # As a generator's output, the name is decoded once per line and not again in each filter on it.
+             .select(F.explode(F.array(source_file_name())).alias("file_name"), F.col("value").alias("line"))
              .where(F.col("line").rlike(NON_BLANK)))
     parsed = parse_log_lines(attach_carrier(discover_logs(lines), carriers))
     accepted = F.col("reason").isNull()

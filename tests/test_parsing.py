@@ -90,3 +90,9 @@ def test_normalize_round_trips_epoch(spark, sf_small):
                         + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("epoch_s").cast("decimal(18,6)"))
                         ).alias("b"))
     assert back.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_a_clock_is_worked_out_once_per_line(spark):
+    parsed = parsing.parse_log_lines(spark.createDataFrame([("f", "x")], "file_name string, line string"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp") == 1
