@@ -9,8 +9,10 @@ first session's end plus ``gap``), else it opens the next group.  Because the
 bound never moves, this is not gaps-and-islands: a lag comparison cannot
 express it.
 
-The fold is computed exactly without gathering a user's sessions in one
-place, so a hot user is split like any other:
+Nearly all users have few sessions.  These are gathered in an array per user and
+folded in place, which takes a single shuffle.  For users with more than
+``MAX_FOLDED`` sessions the fold is computed exactly without gathering them in one
+place:
 
 1. Sessions get dense per-user positions from per-``(user, hour)`` row
    numbers plus hour offsets (a window over one row per user-hour).
@@ -36,9 +38,12 @@ from pyspark.sql import functions as F
 
 from sessionlens.constants import DEFAULT_STITCH_GAP_S, PAGE_COLUMNS
 from sessionlens.functions.timecols import epoch_seconds, from_epoch_seconds
+from sessionlens.session import materialize
 
 # Width of the time slices used for positions and as-of lookups (seconds).
 SLICE_S = 3600
+# Users with more sessions than this are not gathered in one array.
+MAX_FOLDED = 2000
 
 _ORDER = ("session_start", "duration_s", "landing_page", "ip", "user_agent")
 _FIRST = ("landing_page", "user_agent", "ip")
@@ -105,10 +110,59 @@ def _group_starts(jumps: DataFrame, scope: list[str], levels: int) -> DataFrame:
     return starts
 
 
+def _folded_groups(s: DataFrame, scope: list[str]) -> DataFrame:
+    """Sessions with their position and group (``_pos``, ``_group``), from one array per user."""
+    others = [c for c in s.columns if c not in (*scope, *_ORDER)]
+    users = s.groupBy(*scope).agg(F.sort_array(F.collect_list(F.struct(*_ORDER, *others))).alias("_all"))
+
+    def place(done: Column, x: Column) -> Column:
+        groups = done["groups"]
+        opens = (F.size(groups) == 0) | (x["_st"] >= done["bound"])
+        group = F.when(opens, F.size(groups)).otherwise(F.element_at(groups, -1))
+        return F.struct(F.when(opens, x["_bound"]).otherwise(done["bound"]).alias("bound"),
+                        F.concat(groups, F.array(group)).alias("groups"))
+
+    nothing = F.struct(F.lit(None).cast("bigint").alias("bound"), F.array().cast("array<int>").alias("groups"))
+    # The groups are a column before the arrays are taken apart, or they would be worked out for every session.
+    return (users.withColumn("_groups", F.aggregate("_all", nothing, place)["groups"])
+            .select(*scope, "_groups", F.posexplode("_all").alias("_pos", "_x"))
+            .select(*scope, "_x.*", F.col("_pos").cast("bigint").alias("_pos"),
+                    F.get("_groups", F.col("_pos")).cast("bigint").alias("_group")))
+
+
+def _chained_groups(s: DataFrame, scope: list[str], step: int) -> DataFrame:
+    """The same as :func:`_folded_groups`, for users with any number of sessions.
+
+    Group openers are at least ``step`` seconds apart, which bounds the length of the chain.
+    """
+    s, ct = _positions(s.withColumn("_c", F.floor(F.col("_st") / F.lit(SLICE_S)).cast("bigint")), scope)
+    s = s.checkpoint(eager=True)
+    stats = s.groupBy(*scope).agg(F.count(F.lit(1)).alias("n"),
+                                  (F.max("_st") - F.min("_st")).alias("span"))
+    if step > 0:
+        longest = stats.agg(F.max(F.least(F.col("n"), F.floor(F.col("span") / step) + 1))).first()[0]
+    else:
+        longest = stats.agg(F.max("n")).first()[0]
+    levels = max(1, math.ceil(math.log2((longest or 0) + 1)))
+
+    jumps = _next_positions(s, ct, scope, F.col("_bound"))
+    starts = _group_starts(jumps, scope, levels).withColumn("_gs", F.col("_pos"))
+
+    m = s.join(starts, [*scope, "_pos"], "left")
+    run = F.max("_gs").over(Window.partitionBy(*scope, "_c").orderBy("_pos")
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    m = m.withColumn("_run", run)
+    carry = m.groupBy(*scope, "_c").agg(F.max("_gs").alias("_last")).withColumn(
+        "_carry", F.max("_last").over(Window.partitionBy(*scope).orderBy("_c")
+                                      .rowsBetween(Window.unboundedPreceding, -1)))
+    return m.join(carry.select(*scope, "_c", "_carry"), [*scope, "_c"], "inner").withColumn(
+        "_group", F.coalesce(F.col("_run"), F.col("_carry")))
+
+
 def stitch_sessions(sessions: DataFrame, gap: int = DEFAULT_STITCH_GAP_S, by: str = "start",
                     scope: Sequence[str] = ("user_id",),
                     sum_cols: Sequence[str] = ("bytes", "pageviews", *PAGE_COLUMNS),
-                    first_cols: Sequence[str] = _FIRST) -> DataFrame:
+                    first_cols: Sequence[str] = _FIRST, max_folded: int = MAX_FOLDED) -> DataFrame:
     """Stitch sessions into groups; one row per group with ``sessions`` members.
 
     ``by="start"`` joins a session when its start is at most ``gap`` seconds
@@ -117,44 +171,26 @@ def stitch_sessions(sessions: DataFrame, gap: int = DEFAULT_STITCH_GAP_S, by: st
     minus the group start; ``sum_cols`` are summed and ``first_cols`` come from
     the first session.  A ``variety`` column, if present, is kept for single
     sessions and becomes the number of non-zero page counters when rows merge.
+    Sessions without a start or a user are left out.
     """
     if by not in ("start", "end"):
         raise ValueError("by must be 'start' or 'end'")
     scope = list(scope)
     has_variety = "variety" in sessions.columns
-    s = (sessions
-         .withColumn("_st", epoch_seconds(F.col("session_start")))
-         .withColumn("_c", F.floor(F.col("_st") / F.lit(SLICE_S)).cast("bigint")))
-    s, ct = _positions(s, scope)
-    s = s.checkpoint(eager=True)
-
     if by == "start":
         bound = F.col("_st") + F.lit(int(gap) + 1)      # start <= first + gap
         step = int(gap) + 1
     else:
         bound = F.col("_st") + F.col("duration_s") + F.lit(int(gap))  # start < first end + gap
         step = int(gap)
-    # Group openers are at least `step` seconds apart, which bounds the chain length.
-    stats = s.groupBy(*scope).agg(F.count(F.lit(1)).alias("n"),
-                                  (F.max("_st") - F.min("_st")).alias("span"))
-    if step > 0:
-        longest = stats.agg(F.max(F.least(F.col("n"), F.floor(F.col("span") / step) + 1))).first()[0]
+    s = materialize(sessions.dropna(subset=[*scope, "session_start"])
+                    .withColumn("_st", epoch_seconds(F.col("session_start"))).withColumn("_bound", bound), "unstitched")
+    busy = materialize(s.groupBy(*scope).count().where(F.col("count") > max_folded).select(*scope), "busy-users")
+    if busy.isEmpty():
+        m = _folded_groups(s, scope)
     else:
-        longest = stats.agg(F.max("n")).first()[0]
-    levels = max(1, math.ceil(math.log2((longest or 0) + 1)))
-
-    jumps = _next_positions(s, ct, scope, bound)
-    starts = _group_starts(jumps, scope, levels).withColumn("_gs", F.col("_pos"))
-
-    m = s.join(starts, [*scope, "_pos"], "left")
-    run = F.max("_gs").over(Window.partitionBy(*scope, "_c").orderBy("_pos")
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    m = m.withColumn("_run", run)
-    carry = m.groupBy(*scope, "_c").agg(F.max("_gs").alias("_last")).withColumn(
-        "_carry", F.max("_last").over(Window.partitionBy(*scope).orderBy("_c")
-                                      .rowsBetween(Window.unboundedPreceding, -1)))
-    m = m.join(carry.select(*scope, "_c", "_carry"), [*scope, "_c"], "inner").withColumn(
-        "_group", F.coalesce(F.col("_run"), F.col("_carry")))
+        m = _folded_groups(s.join(busy, scope, "left_anti"), scope)
+        m = m.unionByName(_chained_groups(s.join(busy, scope, "left_semi"), scope, step).select(*m.columns))
 
     firsts = [c for c in first_cols if c in sessions.columns]
     extra_first = ["variety"] if has_variety else []

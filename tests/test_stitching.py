@@ -77,6 +77,20 @@ def test_matches_sequential_fold(spark, odd_dir, by, gap):
     assert sorted((r.user_id, r.g, r.duration_s, r.sessions, r.bytes, r.landing_page) for r in res) == exp
 
 
+@pytest.mark.parametrize("by", ["start", "end"])
+@pytest.mark.parametrize("gap", [36000, 0])
+def test_users_with_many_sessions_are_stitched_alike(spark, odd_dir, by, gap):
+    h = spark.read.parquet(f"{odd_dir}/session_history.parquet")
+    found = [sorted(map(tuple, stitch_sessions(h, gap, by=by, max_folded=n).select(
+        "user_id", "session_start", "duration_s", "sessions", "bytes", "landing_page").collect())) for n in (0, 5, 10**6)]
+    assert found[0] == found[1] == found[2] != []
+
+
+def test_few_sessions_take_a_single_shuffle(spark):
+    plan = stitch_sessions(_sessions(spark, [(0, 60), (100, 5)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_daily_rollup_adds_durations(spark):
     r = daily_user_rollup(_sessions(spark, [(0, 600), (100, 50)])).first()
     assert (r.duration_s, r.session_start, r.landing_page) == (650, T0, "/p0")
