@@ -68,9 +68,12 @@ def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 1024."""
+    """Place the tokens of all documents in sequences of 1024.
+
+    Workers live on from stage to stage, so what they remember of words adds to what other stages take.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, tokenizer, capacity=1024, end_id=2, keep_ids=True)
+    return pack_documents(docs, tokenizer, capacity=1024, end_id=2, keep_ids=True, kept_words=50_000)
 
 
 STAGES = [

@@ -74,7 +74,7 @@ class ChunkCache:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a tokenizer file."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, kept_words: int = KEPT_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
@@ -99,7 +99,7 @@ class TextEncoder:
             # Byte-level tokens have a character for each byte.
             self.weight = np.array([len(names.get(i, "")) for i in range(self.id_limit)], np.int64)
             self.weigh, self.glue = (lambda words: np.array([len(x.encode()) for x in words], np.int64)), ""
-        self.cache = ChunkCache(self._encode)
+        self.cache = ChunkCache(self._encode, kept_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         """The ids of each text by itself."""
@@ -133,6 +133,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str, kept_words: int = KEPT_CHUNKS) -> TextEncoder:
     """One encoder per worker process and file, kept between tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, kept_words)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.llm.chunks import text_encoder
+from sessionlens.llm.chunks import KEPT_CHUNKS, text_encoder
 from sessionlens.llm.words import bounded_batches, texts_in_slices
 from sessionlens.session import materialize
 
@@ -112,18 +112,19 @@ def _places(packed: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, kept_words: int = KEPT_CHUNKS) -> DataFrame:
     """Place every document's tokens in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
     offset, and with ``keep_ids`` the piece's ids (little-endian unsigned 32-bit), so that
     grouping by sequence_id gives the sequences.  Each text is followed by ``end_id``.  A
     null text counts as empty and gives one piece of one token; each row of a repeated
-    doc_id is packed; an empty table gives no rows; other columns are ignored.
+    doc_id is packed; an empty table gives no rows; other columns are ignored.  Workers remember
+    the ids of up to twice ``kept_words`` words; fewer take less memory and more time.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, kept_words)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in texts_in_slices(batches):

@@ -89,6 +89,14 @@ def test_words_put_together_are_the_ids_of_whole_texts(name):
     assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_an_encoder_remembers_no_more_words_than_told():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    few, many = TextEncoder(path, 10), TextEncoder(path)
+    texts = [" ".join(f"word{chr(97 + i)}{chr(97 + j)}" for i in range(5)) for j in range(20)]
+    assert [few.ids([x]) for x in texts] == [many.ids([x]) for x in texts]
+    assert len(few.cache.kept) <= 10 and len(few.cache.older) <= 10 < len(many.cache.kept)
+
+
 def test_cache_keeps_what_is_used_again():
     asked = []
     cache = ChunkCache(lambda x: asked.extend(x) or [y.upper() for y in x], limit=3)
