@@ -15,7 +15,7 @@ import unicodedata
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 KEPT_CHUNKS = 400_000
 JOINED_WORDS = 2048
@@ -23,6 +23,10 @@ JOINED_WORDS = 2048
 #: How byte-level tokenizers that use a pattern cut texts into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: How tokenizers for lower-case words cut texts, and what that pattern finds besides runs of letters.
+LOWER_CASE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BESIDE_LETTERS = r"[^\s\p{L}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[\p{N}])|[^\s\p{L}\p{N}]*)"
+
 # Anything but printable ASCII, tabs, line ends, and Latin, Greek and Cyrillic letters and signs.  A capital
 # sigma is left out too, as its lower-case form depends on the letters around it.
 _UNCOMMON = re.compile("[^\t\n\r -~¡-ɏ΄-\u03a2Τ-҂Ҋ-ԯ‐-‧‰-⁞€]")
@@ -87,10 +91,16 @@ class TextEncoder:
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         cut = spec["pre_tokenizer"] or {}
         first = cut.get("pretokenizers", [cut])[0]
-        self.split = None
-        if suffix and first.get("invert") and [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"]:
-            pattern = _common_letters(first["pattern"]["Regex"])
-            self.split = lambda text: pattern.findall(unicodedata.normalize("NFC", text).lower())
+        self.split, self.joining = None, self.tokenizer
+        if (suffix and [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"] and first.get("invert")
+                and first["pattern"].get("Regex") == LOWER_CASE_WORDS):
+            # Setting all else apart with spaces leaves the letters, in less time than finding each run of them.
+            beside = _common_letters(_BESIDE_LETTERS)
+            self.split = lambda text: beside.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower()).split()
+            # These words are normalized and cut already.
+            self.joining = Tokenizer(self.tokenizer.model)
+            self.joining.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), *list(self.tokenizer.pre_tokenizer)[1:]])
             # How many words end with a token.
             self.weight = np.array([names.get(i, "").endswith(suffix) for i in range(self.id_limit)], np.int64)
             self.weigh, self.glue = (lambda words: np.ones(len(words), np.int64)), " "
@@ -113,7 +123,7 @@ class TextEncoder:
         joined = [x for x, y in zip(words, apart) if y]
         for at in range(0, len(joined), JOINED_WORDS):
             part = joined[at:at + JOINED_WORDS]
-            ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.joining.encode_batch_fast([self.glue.join(part)], add_special_tokens=False)[0].ids, "<u4")
             reached, ends = np.cumsum(self.weight[ids]), np.cumsum(self.weigh(part))
             stop = np.searchsorted(reached, ends)
             if len(ids) and reached[-1] == ends[-1] and (reached[stop] == ends).all():

@@ -8,12 +8,13 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sessionlens.llm import queries, small_tables
-from sessionlens.llm.chunks import ChunkCache, TextEncoder
+from sessionlens.llm.chunks import LOWER_CASE_WORDS, ChunkCache, TextEncoder
 from sessionlens.llm.jaccard_join import near_duplicate_groups
 from sessionlens.llm.line_dedup import drop_shared_lines
 from sessionlens.llm.packing import pack_lengths
@@ -89,6 +90,16 @@ def test_words_put_together_are_the_ids_of_whole_texts(name):
     assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_cut_words_are_neither_normalized_nor_matched_again():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    text = "It's 12 o'clock, 'Tis «Été»... 'really'RE'd '' 'l x1y2's"
+    words = encoder.split(text)
+    assert words == regex.findall(LOWER_CASE_WORDS, text.lower())
+    assert encoder.joining.normalizer is None and "Regex" not in repr(encoder.joining.pre_tokenizer)
+    assert encoder.joining.encode(" ".join(words)).ids == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_an_encoder_remembers_no_more_words_than_told():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     few, many = TextEncoder(path, 10), TextEncoder(path)
