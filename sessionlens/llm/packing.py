@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.chunks import KEPT_CHUNKS, text_encoder
+from sessionlens.llm.small_tables import stored
 from sessionlens.llm.words import bounded_batches, texts_in_slices
 from sessionlens.session import materialize
 
@@ -127,6 +128,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
         encoder = text_encoder(tokenizer_file, kept_words)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
+        kind = "<u2" if max(encoder.id_limit, end_id + 1) <= 1 << 16 else "<u4"
         for batch in texts_in_slices(batches):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text").to_pylist())):
@@ -134,7 +136,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
                 bounds = [0, *range(len(ids) // 4 % capacity or capacity, len(ids) // 4 + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     held = ids[4 * a:4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(held), part, int(seen[b - a]), held))
+                    kept = np.frombuffer(held, "<u4").astype(kind).tobytes() if keep_ids else None
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(held), part, int(seen[b - a]), kept))
                     seen[b - a] += 1
             columns = list(zip(*rows))[:7 + keep_ids]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, arrow)], names=names)
@@ -148,7 +151,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     # A piece's number among all of its length: those of earlier partitions, then its own.
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    per_part = per_part.select("length", "part", before.alias("before"))
+    # One row per partition, small enough to broadcast, so that the ids stay where they are.
+    per_part = stored(per_part.select("length", "part", before.alias("before")).groupBy("part").agg(
+        F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before")), "earlier-pieces", F.size("before"))
     # At most one row per length comes to the driver.
     count = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
@@ -165,12 +170,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
                 at = np.searchsorted(table[:, 0], nth[rows], "right") - 1
                 sequence[rows] = table[at, 1] + nth[rows] - table[at, 0]
                 offset[rows] = table[at, 2]
-            kept = [x for x in batch.schema.names if x != "nth"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), pa.array(sequence), pa.array(offset)],
+            kept = {x: batch.column(x) for x in batch.schema.names if x != "nth"}
+            if keep_ids:
+                kept["ids"] = pa.array([np.frombuffer(x, f"<u{len(x) // n}").astype("<u4").tobytes()
+                                        for x, n in zip(kept["ids"].to_pylist(), length.tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([*kept.values(), pa.array(sequence), pa.array(offset)],
                                              names=[*kept, "sequence_id", "offset"])
 
-    numbered = (pieces.join(per_part, ["length", "part"])
+    numbered = (pieces.join(per_part, "part")
                 .select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids,
-                        (F.col("before") + F.col("nth")).alias("nth")))
+                        (F.col("before")[F.col("length")] + F.col("nth")).alias("nth")))
     return numbered.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
                                + "ids binary, " * keep_ids + "sequence_id long, offset long")

@@ -108,6 +108,13 @@ def test_packing_places_every_token_once(documents, texts, tokenizers):
     assert packing.pack_documents(documents.limit(0), path).count() == 0
 
 
+def test_packing_keeps_ids_short_and_in_place(spark, documents, tokenizers):
+    packed = packing.pack_documents(documents, tokenizers["byte_bpe_50k.json"], capacity=64, keep_ids=True)
+    assert "hashpartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+    pieces = spark.read.parquet(*[x for x in packed.inputFiles() if "/pieces-" in x])
+    assert [tuple(x) for x in pieces.selectExpr("octet_length(ids) / length").distinct().collect()] == [(2,)]
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_packing_of_lengths_is_complete_and_near_the_bound(seed):
     pick = np.random.default_rng(seed)
