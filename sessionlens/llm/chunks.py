@@ -1,7 +1,7 @@
 """Token ids of whole texts, put together from the ids of their words.
 
 Running text repeats its words, so a worker encodes each word once and keeps the ids.  Texts
-are cut by the tokenizer's own rule, so the ids are those of the whole text.  Texts with
+are cut by the tokenizer's own rule, many at once, so the ids are those of the whole text.  Texts with
 characters on which versions of that rule might disagree are encoded whole.
 """
 
@@ -15,6 +15,8 @@ import unicodedata
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 KEPT_CHUNKS = 400_000
@@ -25,7 +27,7 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 #: How tokenizers for lower-case words cut texts, and what that pattern finds besides runs of letters.
 LOWER_CASE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BESIDE_LETTERS = r"[^\s\p{L}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[\p{N}])|[^\s\p{L}\p{N}]*)"
+_BESIDE_LETTERS = r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+"
 
 # Anything but printable ASCII, tabs, line ends, and Latin, Greek and Cyrillic letters and signs.  A capital
 # sigma is left out too, as its lower-case form depends on the letters around it.
@@ -47,6 +49,13 @@ def _common_letters(pattern: str) -> re.Pattern:
     return re.compile(pattern)
 
 
+def _cut_lower_case(texts: list[str]) -> pa.ListArray:
+    """The lower-case words of each text, with empty ones between."""
+    lower = pa.array([unicodedata.normalize("NFC", x).lower() for x in texts], pa.large_string())
+    # Setting all else apart with spaces leaves the letters, in less time than finding each run of them.
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(lower, _BESIDE_LETTERS, r" \0 "))
+
+
 def split_words(text: str) -> list[str]:
     """Chunks for tokenizers that drop white space."""
     return text.replace("\n", " ").split(" ")
@@ -74,6 +83,12 @@ class ChunkCache:
             self.kept.update(zip(missing, self.encode(missing)))
         return [list(map(self.kept.__getitem__, x)) for x in texts]
 
+    def look_up_distinct(self, chunks: list[str]) -> list:
+        """What belongs to chunks that all differ, so that only unknown ones are looked up twice."""
+        found = list(map(self.kept.get, chunks))
+        new = iter(self.look_up([[x for x, y in zip(chunks, found) if y is None]])[0])
+        return [next(new) if x is None else x for x in found]
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a tokenizer file."""
@@ -91,12 +106,11 @@ class TextEncoder:
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         cut = spec["pre_tokenizer"] or {}
         first = cut.get("pretokenizers", [cut])[0]
-        self.split, self.joining = None, self.tokenizer
+        self.split, self.cut, self.joining = None, None, self.tokenizer
         if (suffix and [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"] and first.get("invert")
                 and first["pattern"].get("Regex") == LOWER_CASE_WORDS):
-            # Setting all else apart with spaces leaves the letters, in less time than finding each run of them.
-            beside = _common_letters(_BESIDE_LETTERS)
-            self.split = lambda text: beside.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower()).split()
+            self.cut = _cut_lower_case
+            self.split = lambda text: [x for x in self.cut([text]).flatten().to_pylist() if x]
             # These words are normalized and cut already.
             self.joining = Tokenizer(self.tokenizer.model)
             self.joining.pre_tokenizer = pre_tokenizers.Sequence(
@@ -118,7 +132,7 @@ class TextEncoder:
 
     def _encode(self, words: list[str]) -> Iterable[bytes]:
         """The ids of each word; words that a space keeps apart are encoded in one go, which costs less."""
-        apart = [bool(self.glue) or (x[0] == " " and not x.isspace()) for x in words]
+        apart = [x != "" and (bool(self.glue) or (x[0] == " " and not x.isspace())) for x in words]
         found = dict(zip(alone := [x for x, y in zip(words, apart) if not y], self._whole(alone)))
         joined = [x for x, y in zip(words, apart) if y]
         for at in range(0, len(joined), JOINED_WORDS):
@@ -133,13 +147,31 @@ class TextEncoder:
                 found.update(zip(part, self._whole(part)))
         return [found[x] for x in words]
 
+    def _word_by_word(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text from those of its words."""
+        return [b"".join(x) for x in self.cache.look_up([self.split(x) for x in texts])]
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        """The same for texts cut at once, of which each distinct word is looked up once."""
+        words = self.cut(texts)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.cache.look_up_distinct(distinct), pa.large_binary()).take(numbered.indices)
+        _, ends, data = ids.buffers()
+        bounds, data = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist(), memoryview(data or b"")
+        return [data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+
+    def _way(self, text: str) -> Callable[[list[str]], list[bytes]]:
+        if self.split is None or _UNCOMMON.search(text) or any(x in text for x in self.added):
+            return self._whole
+        return self._together if self.cut else self._word_by_word
+
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null one has none."""
         texts = [x or "" for x in texts]
-        common = [self.split is not None and not _UNCOMMON.search(x) and not any(a in x for a in self.added) for x in texts]
-        found = iter(self.cache.look_up([self.split(x) for x, y in zip(texts, common) if y]))
-        whole = iter(self._whole([x for x, y in zip(texts, common) if not y]))
-        return [b"".join(next(found)) if y else next(whole) for y in common]
+        ways = [self._way(x) for x in texts]
+        found = {way: iter(way([x for x, y in zip(texts, ways) if y == way])) for way in set(ways)}
+        return [next(found[way]) for way in ways]
 
 
 @functools.lru_cache(maxsize=2)

@@ -100,6 +100,17 @@ def test_cut_words_are_neither_normalized_nor_matched_again():
     assert encoder.joining.encode(" ".join(words)).ids == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_words_that_texts_share_are_looked_up_once(name, monkeypatch):
+    path, asked = os.path.join(os.environ["TOKENIZER_DIR"], name), []
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    look_up = encoder.cache.look_up
+    monkeypatch.setattr(encoder.cache, "look_up", lambda texts: asked.extend(x for y in texts for x in y) or look_up(texts))
+    texts = ["one two, one two.", "", "two one two\n\none, it's 22"] * 20
+    assert encoder.ids(texts) == [np.array(whole.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+    assert len(asked) == len(set(asked))
+
+
 def test_an_encoder_remembers_no_more_words_than_told():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     few, many = TextEncoder(path, 10), TextEncoder(path)
