@@ -24,6 +24,9 @@ JOINED_WORDS = 2048
 
 #: How byte-level tokenizers that use a pattern cut texts into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BESIDE_SPACED_LETTERS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|[\t\n\r]"
+# White space of which that rule keeps several characters together.
+_WIDE_GAP = re.compile(r"\s\s(?:\s|\Z)")
 
 #: How tokenizers for lower-case words cut texts, and what that pattern finds besides runs of letters.
 LOWER_CASE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -56,6 +59,12 @@ def _cut_lower_case(texts: list[str]) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.replace_substring_regex(lower, _BESIDE_LETTERS, r" \0 "))
 
 
+def _cut_byte_level(texts: list[str]) -> pa.ListArray:
+    """The words of texts without wide gaps, each with the space before it, and empty ones between."""
+    marked = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _BESIDE_SPACED_LETTERS, "\0\\0\0")
+    return pc.split_pattern(pc.replace_substring(marked, " ", "\0 "), "\0")
+
+
 def split_words(text: str) -> list[str]:
     """Chunks for tokenizers that drop white space."""
     return text.replace("\n", " ").split(" ")
@@ -119,7 +128,7 @@ class TextEncoder:
             self.weight = np.array([names.get(i, "").endswith(suffix) for i in range(self.id_limit)], np.int64)
             self.weigh, self.glue = (lambda words: np.ones(len(words), np.int64)), " "
         elif cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"] and not spec["normalizer"]:
-            self.split = _common_letters(BYTE_LEVEL_WORDS).findall
+            self.cut, self.split = _cut_byte_level, _common_letters(BYTE_LEVEL_WORDS).findall
             # Byte-level tokens have a character for each byte.
             self.weight = np.array([len(names.get(i, "")) for i in range(self.id_limit)], np.int64)
             self.weigh, self.glue = (lambda words: np.array([len(x.encode()) for x in words], np.int64)), ""
@@ -164,7 +173,7 @@ class TextEncoder:
     def _way(self, text: str) -> Callable[[list[str]], list[bytes]]:
         if self.split is None or _UNCOMMON.search(text) or any(x in text for x in self.added):
             return self._whole
-        return self._together if self.cut else self._word_by_word
+        return self._word_by_word if self.cut is _cut_byte_level and _WIDE_GAP.search(text) else self._together
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null one has none."""
