Friend suggestions: send friend lists only to the blocks that need them

Symptom: friend_suggestions shuffled far more than it read, and more with every core of the cluster.
Evidence: on 444,000 friendships it shuffled 124 MB, 45 MB of it copies of every friend list for each of 12 blocks of users, though most people have friends in a few blocks only. Both directions of each friendship also went through the removal of repeats and both look-ups of numbers.
Fix: a friend's list goes to the blocks that hold a friend of that friend, and is cut for them without a shuffle of its own. Repeats are removed and numbers looked up for one direction, and the other is added afterwards.
Effect: at 1 GB of input CPU 783 -> 673 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 405 -> 268 MB; at 6 GB of input CPU 10864 -> 9430 s, shuffle 20.34 -> 11.56 GB, spill 4.16 -> 0.00 GB, read 2.05 -> 1.85 GB, longest task 293 -> 231 s, peak JVM execution memory of a task 1443 -> 1275 MB; with hot keys, at 1 GB of input CPU 745 -> 651 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 405 -> 268 MB.

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.operators.ranking import numbered_sort, top_k_per_group
@@ -18,8 +18,13 @@ BLOCK_FRIENDSHIPS = 8_000_000
 
 def friend_pairs(friendships: DataFrame) -> DataFrame:
     """(user_id, friend): every friendship once in each direction, without self-loops."""
-    both = friendships.select("src", "dst").union(friendships.select("dst", "src")).toDF("user_id", "friend")
-    return both.where(F.col("user_id") != F.col("friend")).distinct()
+    ends = friendships.select(F.least("src", "dst").alias("user_id"), F.greatest("src", "dst").alias("friend"))
+    return _both_ways(ends.where(F.col("user_id") != F.col("friend")).distinct(), "user_id", "friend")
+
+
+def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair as it is and with its ends exchanged."""
+    return pairs.select(F.inline(F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other)))))
 
 
 def _most_shared(k: int, blocks: int, sort_up_to: int):
@@ -92,9 +97,10 @@ def suggest_friends(friendships: DataFrame, k: int = 10, sort_up_to: int = 500)
     friends = materialize(friend_pairs(friendships), "friends")
     ids = numbered_sort(friends.select("user_id").distinct(), [F.col("user_id")], "seq")
     ids = materialize(ids.select("user_id", (F.col("seq") - 1).cast("int").alias("user")), "numbered-users")
-    pairs = friends.join(ids, "user_id").select("user", F.col("friend").alias("user_id")).join(
+    # Numbers are looked up for one direction of each friendship only.
+    pairs = friends.where(F.col("user_id") < F.col("friend")).join(ids, "user_id").select("user", F.col("friend").alias("user_id")).join(
         ids.withColumnRenamed("user", "friend"), "user_id").select("user", "friend")
-    lists = materialize(pairs.groupBy("user").agg(F.collect_list("friend").alias("friends")), "friend-lists")
+    lists = materialize(_both_ways(pairs, "user", "friend").groupBy("user").agg(F.collect_list("friend").alias("friends")), "friend-lists")
 
     size = lists.agg(F.sum(F.size("friends"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_FRIENDSHIPS))
@@ -102,9 +108,15 @@ def suggest_friends(friendships: DataFrame, k: int = 10, sort_up_to: int = 500)
     user_blocks = max(blocks, min(2 * friendships.sparkSession.sparkContext.defaultParallelism, math.ceil(size / 50_000)))
     users = lists.select("*", (F.col("user") % user_blocks).alias("of_users"),
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("candidates"))
-    members = (lists.select(F.col("user").alias("friend"), F.explode("friends").alias("member"))
-               .groupBy("friend", (F.col("member") % blocks).alias("candidates")).agg(F.collect_list("member").alias("members"))
-               .select("*", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("of_users")))
+
+    def blocks_of_friends(n: int) -> Column:
+        return F.explode(F.array_distinct(F.transform("friends", lambda x: x % n)))
+
+    # The paths over a friend start and end at that friend's friends, so only their blocks need the list.
+    members = (lists.select(F.col("user").alias("friend"), "friends", blocks_of_friends(blocks).alias("candidates"))
+               .select("*", blocks_of_friends(user_blocks).alias("of_users"))
+               .select("friend", "candidates", "of_users",
+                       F.filter("friends", lambda x: x % blocks == F.col("candidates")).alias("members")))
     keys = ["of_users", "candidates"]
     best = users.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(
         _most_shared(k, blocks, sort_up_to), "user int, suggested int, common int")

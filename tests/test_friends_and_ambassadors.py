@@ -8,7 +8,7 @@ import pytest
 
 from sessionlens.operators import suggestions
 from sessionlens.operators.ambassadors import choose_ambassadors
-from sessionlens.operators.suggestions import suggest_friends
+from sessionlens.operators.suggestions import friend_pairs, suggest_friends
 
 
 def plain_friends(pairs):
@@ -58,6 +58,31 @@ def test_suggestions_equal_counting_in_several_blocks(spark, monkeypatch, sort_u
     assert sorted(map(tuple, found)) == plain_suggestions(pairs, 5)
 
 
+def test_friend_lists_go_only_where_they_are_needed(spark, monkeypatch):
+    most_shared = suggestions._most_shared
+
+    def checked(*settings):
+        count = most_shared(*settings)
+
+        def count_needed(users, between):
+            needed = {x for friends in users["friends"].to_pylist() for x in friends}
+            assert needed.issuperset(between["friend"].to_pylist())
+            return count(users, between)
+
+        return count_needed
+
+    monkeypatch.setattr(suggestions, "_most_shared", checked)
+    monkeypatch.setattr(suggestions, "BLOCK_FRIENDSHIPS", 50)
+    pairs = [(f"u{i}", f"u{i + j}") for i in range(60) for j in (1, 2)]
+    assert sorted(map(tuple, suggest_friends(edges(spark, pairs), 3).collect())) == plain_suggestions(pairs, 3)
+
+
+def test_friends_come_once_in_each_direction(spark):
+    pairs = [("a", "b"), ("b", "a"), ("a", "b"), ("a", "a"), (None, "a"), ("a", None), (None, None), ("", "a"), ("é", "Z")]
+    expected = [("", "a"), ("Z", "é"), ("a", ""), ("a", "b"), ("b", "a"), ("é", "Z")]
+    assert sorted(map(tuple, friend_pairs(edges(spark, pairs)).collect())) == expected
+
+
 def test_popular_friends_take_little_room(spark):
     # 2,000 users with different halves of twelve popular friends: 2 million pairs of users, which need not be stored.
     pick = random.Random(3)
